@@ -128,3 +128,42 @@ def utc_date(ts) -> Column:
 def epoch_micros_of_date(d) -> Column:
     """Microseconds since the epoch of midnight UTC starting a DATE."""
     return F.unix_date(_col(d)).cast("bigint") * F.lit(86_400_000_000)
+
+
+def ntz_micros(ts) -> Column:
+    """Microseconds of a TIMESTAMP_NTZ since 1970-01-01 00:00 on the same wall clock.
+
+    Built from the calendar fields, so no session time zone (and no daylight-saving
+    shift) is involved.
+    """
+    ts = _col(ts)
+    day = F.unix_date(F.to_date(ts)).cast("bigint") * F.lit(86_400_000_000)
+    clock = (F.hour(ts).cast("bigint") * 3600 + F.minute(ts).cast("bigint") * 60) * F.lit(1_000_000)
+    secs = (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("bigint")
+    return day + clock + secs
+
+
+def wall_clock_from_micros(micros) -> Column:
+    """TIMESTAMP_NTZ of a wall-clock reading given as microseconds since 1970-01-01."""
+    m = _col(micros)
+    days = F.floor(m / F.lit(86_400_000_000)).cast("int")
+    date = F.date_from_unix_date(days)
+    rest = m - days.cast("bigint") * F.lit(86_400_000_000)
+    hour = F.floor(rest / F.lit(3_600_000_000)).cast("int")
+    minute = F.floor((rest % F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int")
+    second = ((rest % F.lit(60_000_000)) / F.lit(1_000_000)).cast("decimal(8,6)")
+    return F.try_make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date), hour, minute, second)
+
+
+def instant_of_wall_clock(ts) -> Column:
+    """The TIMESTAMP (instant) that reads as the given wall clock in UTC.
+
+    Event-time operators such as watermarks need TIMESTAMP; reading wall clocks as UTC
+    keeps hour windows aligned to wall-clock hours with no daylight-saving gaps.
+    """
+    return F.timestamp_micros(ntz_micros(ts))
+
+
+def wall_clock_of_instant(ts) -> Column:
+    """The UTC wall-clock reading (TIMESTAMP_NTZ) of an instant."""
+    return wall_clock_from_micros(F.unix_micros(_col(ts)))

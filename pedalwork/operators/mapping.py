@@ -69,6 +69,15 @@ def _typed(df: DataFrame, name: str | None, rule: FieldRule) -> Column:
     return as_source.try_cast(target)
 
 
+def mapped_columns(df: DataFrame, rules: list[FieldRule]) -> list[Column]:
+    """The typed, renamed target columns of a mapping, as expressions over ``df``."""
+    targets = [r.target_name for r in rules]
+    dupes = sorted({t for t in targets if targets.count(t) > 1})
+    if dupes:
+        raise ValueError(f"duplicate target names in mapping: {dupes}")
+    return [_typed(df, source_column(df, r.source_name), r).alias(r.target_name) for r in rules]
+
+
 def apply_mapping(df: DataFrame, rules: list[FieldRule]) -> DataFrame:
     """Select exactly the mapped target columns, in rule order, converted to their types.
 
@@ -76,13 +85,7 @@ def apply_mapping(df: DataFrame, rules: list[FieldRule]) -> DataFrame:
     convert become NULL. A mapped source column missing from the input becomes a NULL
     column of the target type. Duplicate target names are an error.
     """
-    targets = [r.target_name for r in rules]
-    dupes = sorted({t for t in targets if targets.count(t) > 1})
-    if dupes:
-        raise ValueError(f"duplicate target names in mapping: {dupes}")
-    return df.select(
-        *[_typed(df, source_column(df, r.source_name), r).alias(r.target_name) for r in rules]
-    )
+    return df.select(*mapped_columns(df, rules))
 
 
 def first_failure(df: DataFrame, rules: list[FieldRule]) -> tuple[Column, Column, Column]:

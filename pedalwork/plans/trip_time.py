@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalwork.functions.time import parse_wall_clock
+from pedalwork.functions.time import ntz_micros, parse_wall_clock
 
 
 def with_start(df: DataFrame, column: str = "starttime") -> DataFrame:
@@ -15,19 +15,6 @@ def with_start(df: DataFrame, column: str = "starttime") -> DataFrame:
     )
 
 
-def ntz_micros(ts) -> Column:
-    """Microseconds of a TIMESTAMP_NTZ since 1970-01-01 00:00 on the same wall clock.
-
-    Built from the calendar fields, so no session time zone (and no daylight-saving
-    shift) is involved.
-    """
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    day = F.unix_date(F.to_date(ts)).cast("bigint") * F.lit(86_400_000_000)
-    clock = (F.hour(ts).cast("bigint") * 3600 + F.minute(ts).cast("bigint") * 60) * F.lit(1_000_000)
-    secs = (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("bigint")
-    return day + clock + secs
-
-
 def seconds_between(start, stop) -> Column:
     """Seconds from ``start`` to ``stop`` (TIMESTAMP_NTZ), fractions kept, as double."""
     return (ntz_micros(stop) - ntz_micros(start)) / F.lit(1_000_000.0)
