@@ -69,16 +69,3 @@ def partial_stats(df: DataFrame, keys: list[str], measures: dict[str, str]) -> D
             F.max(c).alias(f"max_{label}"),
         ]
     return df.groupBy(*[_q(k) for k in keys]).agg(*aggs)
-
-
-def merge_partial_stats(df: DataFrame, keys: list[str], labels: list[str]) -> DataFrame:
-    """Combine rows of ``partial_stats`` with equal keys (NULL keys match NULL keys)."""
-    aggs = [F.sum("n_trips").cast("bigint").alias("n_trips")]
-    for label in labels:
-        aggs += [
-            F.sum(f"n_{label}").cast("bigint").alias(f"n_{label}"),
-            F.sum(f"sum_{label}").alias(f"sum_{label}"),
-            F.min(f"min_{label}").alias(f"min_{label}"),
-            F.max(f"max_{label}").alias(f"max_{label}"),
-        ]
-    return df.groupBy(*[_q(k) for k in keys]).agg(*aggs)

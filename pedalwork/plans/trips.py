@@ -82,13 +82,17 @@ def trip_distance(df: DataFrame):
     )
 
 
-def trip_features(curated: DataFrame) -> DataFrame:
-    """Per-trip features of the statistics: station name, year, duration, distance."""
+def trip_features(curated: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Per-trip features of the statistics: station name, year, duration, distance.
+
+    ``carry`` names input columns passed through after the features.
+    """
     return curated.select(
         F.col("start_station_name"),
         date_prefix_year(F.col("starttime")).cast("int").alias("measurement_year"),
         F.col("tripduration").alias("trip_duration"),
         trip_distance(curated).alias("trip_distance"),
+        *carry,
     )
 
 

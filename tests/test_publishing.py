@@ -6,6 +6,7 @@ import pytest
 
 from pedalwork.plans import landing_files as lf
 from pedalwork.plans import publishing as pub
+from pedalwork.plans import stats_table
 from pedalwork.plans import taxi
 from tests.oracle import assert_matches
 
@@ -25,6 +26,7 @@ CASES = [
     (pub.run_summarize, pub.SUMMARIZE_SQL),
     (pub.run_preview, pub.PREVIEW_SQL),
     (pub.run_describe_schema, pub.DESCRIBE_SCHEMA_SQL),
+    (stats_table.run_station_year_stats_upsert, stats_table.STATION_YEAR_STATS_UPSERT_SQL),
 ]
 
 
@@ -33,3 +35,15 @@ def test_job_matches_sql(spark, data_root, run, sql):
     for folder in ("sf0.01", "odd"):
         path = f"{data_root}/{folder}"
         assert_matches(run(spark, path), sql, path)
+
+
+def test_upsert_skips_merged_deliveries(spark, small_dir, tmp_dir):
+    rows = stats_table.typed_deliveries(
+        spark.read.parquet(f"{small_dir}/trip_landing.parquet"), spark.read.parquet(f"{small_dir}/field_mappings.parquet")
+    )
+    table = stats_table.StationYearStatsTable(spark, f"{tmp_dir}/table")
+    assert table.current_version() is None
+    v0 = table.merge(rows)
+    before = sorted(map(tuple, table.read().collect()), key=str)
+    assert table.merge(rows) == v0
+    assert sorted(map(tuple, table.read().collect()), key=str) == before
