@@ -141,9 +141,9 @@ def landing_monitor(listing_stream: DataFrame, target: str) -> dict | None:
     return drain(writer, checkpoint_of(target))
 
 
-# A gap of exactly thirty minutes continues a session; timestamps have microsecond
-# resolution, so a session gap of 30 minutes and 1 microsecond says exactly that.
-SESSION_GAP = "30 minutes 1 microsecond"
+# A start at most this long after the previous start continues the session: a session
+# window merges with the next event when the event is not later than the window's end.
+SESSION_GAP = "30 minutes"
 
 
 def bike_sessions(stream: DataFrame, target: str) -> dict | None:
