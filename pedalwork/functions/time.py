@@ -33,8 +33,8 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _int(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("int")
+def _int(text: Column) -> Column:
+    return text.try_cast("int")
 
 
 def _seconds(whole: Column, fraction: Column) -> Column:
@@ -44,25 +44,23 @@ def _seconds(whole: Column, fraction: Column) -> Column:
 
 
 def _iso_timestamp(t: Column) -> Column:
+    # The ISO form has fixed field positions once its pattern has matched.
     return F.try_make_timestamp_ntz(
-        _int(t, _ISO, 1), _int(t, _ISO, 2), _int(t, _ISO, 3),
-        _int(t, _ISO, 4), _int(t, _ISO, 5),
-        _seconds(F.regexp_extract(t, _ISO, 6), F.regexp_extract(t, _ISO, 8)),
+        _int(F.substring(t, 1, 4)), _int(F.substring(t, 6, 2)), _int(F.substring(t, 9, 2)),
+        _int(F.substring(t, 12, 2)), _int(F.substring(t, 15, 2)),
+        _seconds(F.substring(t, 18, 2), F.substring(t, 21, 9)),
     )
 
 
-def _us_timestamp(t: Column, with_seconds: bool | None = None) -> Column:
-    secs = F.regexp_extract(t, _US, 7)
-    secs = F.when(secs == "", F.lit("00")).otherwise(secs)
-    ts = F.try_make_timestamp_ntz(
-        _int(t, _US, 3), _int(t, _US, 1), _int(t, _US, 2),
-        _int(t, _US, 4), _int(t, _US, 5),
+def _us_timestamp(t: Column) -> Column:
+    # M/d/yyyy H:mm[:ss] split on its separators: month, day, year, hour, minute, second.
+    parts = F.split(t, "[/ :]")
+    secs = F.coalesce(F.get(parts, 5), F.lit("00"))
+    return F.try_make_timestamp_ntz(
+        _int(F.get(parts, 2)), _int(F.get(parts, 0)), _int(F.get(parts, 1)),
+        _int(F.get(parts, 3)), _int(F.get(parts, 4)),
         _seconds(secs, F.lit("")),
     )
-    if with_seconds is None:
-        return ts
-    has_secs = F.regexp_extract(t, _US, 6) != ""
-    return F.when(has_secs if with_seconds else ~has_secs, ts)
 
 
 def parse_wall_clock(c) -> Column:
@@ -86,13 +84,11 @@ def date_prefix_year(c) -> Column:
     ``M/d/yyyy``) or an impossible date gives NULL.
     """
     t = F.trim(_col(c))
-    month = F.regexp_extract(t, _DATE_PREFIX, 3)
-    day = F.regexp_extract(t, _DATE_PREFIX, 5)
+    date_part = F.split(F.split(t, "[ T]", 2).getItem(0), "-")
+    month = F.coalesce(_int(F.get(date_part, 1)), F.lit(1))
+    day = F.coalesce(_int(F.get(date_part, 2)), F.lit(1))
     date = F.try_make_timestamp_ntz(
-        _int(t, _DATE_PREFIX, 1),
-        F.when(month == "", F.lit(1)).otherwise(month.try_cast("int")),
-        F.when(day == "", F.lit(1)).otherwise(day.try_cast("int")),
-        F.lit(0), F.lit(0), F.lit(0),
+        _int(F.get(date_part, 0)), month, day, F.lit(0), F.lit(0), F.lit(0)
     )
     return F.when(t.rlike(_DATE_PREFIX), F.year(date))
 
