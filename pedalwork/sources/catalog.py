@@ -29,6 +29,8 @@ def register_table(
     full = f"`{db}`.`{tbl}`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
     spark.sql(f"DROP TABLE IF EXISTS {full}")
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
     if fmt == "csv":
         options = {"header": "true", "enforceSchema": "false", **options}
     spark.catalog.createTable(f"{db}.{tbl}", path=path, source=fmt, schema=schema, **options)
