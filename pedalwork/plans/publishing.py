@@ -54,18 +54,22 @@ def daily_run(
     database: str = "bike-trip-raw",
     table: str = "data",
     prefix: str = "landing/trips/",
+    schema_report_path: str | None = None,
 ) -> DailyRunResult:
     """The daily run: manifest, schema report, registration, curation, statistics.
 
-    Nothing is written when the manifest lists no data file. The curated target is
-    overwritten, so a rerun on the same input gives an equal snapshot without repeating
-    curated rows.
+    Nothing is written when the manifest lists no data file. The schema report (one row
+    per raw column with its discovered type and counts) is written to
+    ``schema_report_path`` when given. The curated target is overwritten, so a rerun on
+    the same input gives an equal snapshot without repeating curated rows.
     """
     if not may_proceed(landing_manifest(listing, prefix)):
         return DailyRunResult(proceeded=False)
     name = register_table(spark, database, table, raw_path, raw_format)
     raw = scan_table(spark, name)
     report = infer_schema(raw, [c for c in raw.columns if c not in ("file_name", "line_number", "landed_at")])
+    if schema_report_path:
+        write_parquet(report, schema_report_path, mode="overwrite")
     write_parquet(curate(raw, mappings, "trips"), curated_path, mode="overwrite")
     stats = station_year_statistics(read_curated(spark, curated_path))
     snapshot = write_snapshot(stats, snapshot_root, run_time)
@@ -156,6 +160,7 @@ def run_raw_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "field_mappings"),
         f"{work}/curated",
         f"{work}/snapshots",
+        schema_report_path=f"{work}/schema_report",
     )
     if not result.proceeded:
         return spark.createDataFrame([], STATS_SCHEMA)

@@ -47,3 +47,33 @@ def test_upsert_skips_merged_deliveries(spark, small_dir, tmp_dir):
     before = sorted(map(tuple, table.read().collect()), key=str)
     assert table.merge(rows) == v0
     assert sorted(map(tuple, table.read().collect()), key=str) == before
+
+
+def test_daily_run_writes_nothing_without_data_files(spark, small_dir, tmp_dir):
+    listing = spark.createDataFrame(
+        [("landing/trips/201901/_SUCCESS", 0, None), ("landing/trips/201901/", 0, None)],
+        "file_path string, size_bytes long, modified_at timestamp",
+    )
+    result = pub.daily_run(
+        spark, listing, f"{small_dir}/trip_landing.parquet", spark.read.parquet(f"{small_dir}/field_mappings.parquet"),
+        f"{tmp_dir}/curated", f"{tmp_dir}/snapshots",
+    )
+    assert not result.proceeded
+    assert not __import__("os").path.exists(f"{tmp_dir}/curated")
+
+
+def test_daily_run_twice_gives_equal_snapshots(spark, small_dir, tmp_dir):
+    from datetime import datetime, timezone
+
+    listing = spark.read.parquet(f"{small_dir}/landed_files.parquet")
+    mappings = spark.read.parquet(f"{small_dir}/field_mappings.parquet")
+    runs = []
+    for minute in (0, 1):
+        r = pub.daily_run(
+            spark, listing, f"{small_dir}/trip_landing.parquet", mappings, f"{tmp_dir}/curated", f"{tmp_dir}/snapshots",
+            run_time=datetime(2020, 1, 1, 3, minute, tzinfo=timezone.utc), schema_report_path=f"{tmp_dir}/report",
+        )
+        runs.append(sorted(map(tuple, spark.read.parquet(r.snapshot_path).collect()), key=str))
+    assert runs[0] == runs[1]
+    assert spark.read.parquet(f"{tmp_dir}/curated").count() == spark.read.parquet(f"{small_dir}/trip_landing.parquet").count()
+    assert spark.read.parquet(f"{tmp_dir}/report").count() == 15
