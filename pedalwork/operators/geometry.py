@@ -216,18 +216,61 @@ def _max_pairwise_km(lat: np.ndarray, lon: np.ndarray, block: int = 2048) -> flo
     return best
 
 
+def _struct_km(p: Column, q: Column) -> Column:
+    return great_circle_km(p["lat"], p["lon"], q["lat"], q["lon"])
+
+
 def position_spread(positions: DataFrame, key: str) -> DataFrame:
     """Per key: the number of distinct positions and the largest great-circle distance
     between two of them (0.0 with one position).
 
-    Positions are de-duplicated by Spark first; each key's distinct positions are then
-    compared in vectorised blocks inside one grouped task.
+    Exact, without comparing every pair of a key's positions:
+
+    1. The extreme positions in eight compass directions give a lower bound ``L`` on the
+       largest distance (at most 28 pairs per key).
+    2. The farthest any position can be from ``p`` is reached at a corner of the key's
+       latitude/longitude box (distance from ``p`` has no maximum inside a region that
+       does not reach ``p``'s antipodal meridian), so positions whose farthest corner is
+       within ``L`` cannot be in a longer pair and are dropped.
+    3. Only the remaining positions are compared pairwise, in vectorised blocks inside
+       one grouped task per key.
     """
     distinct = positions.select(key, "lat", "lon").distinct()
+    counts = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("n_positions"))
+    pts = distinct.filter(~F.isnan("lat") & ~F.isnan("lon"))
+    point = F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon"))
+    directions = [
+        F.col("lat"), -F.col("lat"), F.col("lon"), -F.col("lon"),
+        F.col("lat") + F.col("lon"), -(F.col("lat") + F.col("lon")),
+        F.col("lat") - F.col("lon"), F.col("lon") - F.col("lat"),
+    ]
+    boxes = pts.groupBy(key).agg(
+        F.min("lat").alias("lat_lo"), F.max("lat").alias("lat_hi"),
+        F.min("lon").alias("lon_lo"), F.max("lon").alias("lon_hi"),
+        F.array(*[F.max_by(point, d) for d in directions]).alias("ext"),
+    )
+    lower = F.array_max(
+        F.flatten(F.transform("ext", lambda p: F.transform("ext", lambda q: F.coalesce(_struct_km(p, q), F.lit(0.0)))))
+    )
+    boxes = boxes.withColumn("lower", lower).drop("ext")
+    corners = [("lat_lo", "lon_lo"), ("lat_lo", "lon_hi"), ("lat_hi", "lon_lo"), ("lat_hi", "lon_hi")]
+    reach = F.greatest(*[great_circle_km(F.col("lat"), F.col("lon"), F.col(a), F.col(b)) for a, b in corners])
+    anti = F.when(F.col("lon") <= 0, F.col("lon") + 180.0).otherwise(F.col("lon") - 180.0)
+    crosses_antipode = (F.col("lon_lo") <= anti) & (anti <= F.col("lon_hi"))
+    upper = F.when(crosses_antipode, F.lit(math.pi * EARTH_RADIUS_KM)).otherwise(reach)
+    candidates = pts.join(boxes, key).filter(upper > F.col("lower")).select(key, "lat", "lon")
 
     def spread(pdf: pd.DataFrame) -> pd.DataFrame:
-        ok = ~(pdf["lat"].isna() | pdf["lon"].isna())
-        d = _max_pairwise_km(pdf.loc[ok, "lat"].to_numpy(float), pdf.loc[ok, "lon"].to_numpy(float))
-        return pd.DataFrame({key: [pdf[key].iloc[0]], "n_positions": [len(pdf)], "max_spread_km": [d]})
-
-    return distinct.groupBy(key).applyInPandas(spread, f"{key} long, n_positions long, max_spread_km double")
+        d = _max_pairwise_km(pdf["lat"].to_numpy(float), pdf["lon"].to_numpy(float))
+        return pd.DataFrame({key: [pdf[key].iloc[0]], "pair_max": [d]})
+
+    pairs = candidates.groupBy(key).applyInPandas(spread, f"{key} long, pair_max double")
+    return (
+        counts.join(boxes.select(key, "lower"), key, "left")
+        .join(pairs, key, "left")
+        .select(
+            key,
+            "n_positions",
+            F.greatest(F.coalesce("lower", F.lit(0.0)), F.coalesce("pair_max", F.lit(0.0))).alias("max_spread_km"),
+        )
+    )

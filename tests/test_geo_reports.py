@@ -60,3 +60,29 @@ def test_clusters_are_a_fixed_point(spark, mid_dir):
         own = (r.station_lat - centroids[r.cluster][0]) ** 2 + (r.station_lon - centroids[r.cluster][1]) ** 2
         best = min((r.station_lat - a) ** 2 + (r.station_lon - b) ** 2 for a, b in centroids.values())
         assert own <= best + 1e-12
+
+
+def test_position_spread_equals_all_pairs(spark):
+    import math
+    import random
+
+    from pedalwork.operators.geometry import position_spread
+
+    rnd = random.Random(5)
+    # Made-up positions: a noisy cloud, a moved station, a single position, wide outliers.
+    rows = [(1, 40.7 + rnd.gauss(0, 0.001), -73.99 + rnd.gauss(0, 0.001)) for _ in range(300)]
+    rows += [(2, 40.70, -73.99), (2, 40.75, -73.95), (3, 40.7, -74.0)]
+    rows += [(4, 40.7, -73.9), (4, 0.5, -73.9), (4, 40.7, 10.0), (4, -40.0, 106.0)]
+    df = spark.createDataFrame(rows, "station_id long, lat double, lon double")
+    got = {r.station_id: (r.n_positions, r.max_spread_km) for r in position_spread(df, "station_id").collect()}
+
+    def hav(a, b):
+        p1, p2 = math.radians(a[0]), math.radians(b[0])
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(b[1] - a[1]) / 2) ** 2
+        return 2 * 6371.0 * math.asin(math.sqrt(min(1.0, max(0.0, h))))
+
+    for sid in (1, 2, 3, 4):
+        pts = sorted({(r[1], r[2]) for r in rows if r[0] == sid})
+        want = max((hav(a, b) for a in pts for b in pts), default=0.0)
+        assert got[sid][0] == len(pts)
+        assert got[sid][1] == pytest.approx(want, rel=1e-9, abs=1e-9)
