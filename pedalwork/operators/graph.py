@@ -19,7 +19,7 @@ from pedalwork.session import shared_dir
 def weighted_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    rel_tol: float = 1e-6,
+    rel_tol: float = 1e-5,
     max_iter: int = 500,
     check_every: int = 4,
 ) -> DataFrame:
