@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from pedalwork.functions.text import text_to_bigint
 from pedalwork.functions.time import (
@@ -172,30 +171,28 @@ def bike_sessions(stream: DataFrame, target: str) -> dict | None:
 def first_occurrences(stream: DataFrame, trip_columns: list[str], target: str) -> dict | None:
     """Pass only the first occurrence of each raw trip, across all micro-batches.
 
-    Within a micro-batch, copies reduce to the earliest (landed_at, file_name,
-    line_number); a null-safe anti-join against the rows already passed removes trips
-    seen in earlier batches. The output is append-only, one folder per micro-batch, and
-    doubles as the de-duplication state.
+    A stateful grouped aggregate keyed by the trip columns keeps, per distinct trip, its
+    earliest (landed_at, file_name, line_number) and the timestamps of the first and the
+    latest micro-batch that saw it. In update mode each micro-batch reports only the
+    trips it touched; those whose first and latest batch are this one are new, and their
+    earliest copy is appended (one folder per micro-batch, so a replayed batch replaces
+    its earlier attempt). The state grows with the number of distinct trips, so large
+    deployments should use the RocksDB state store (``ROCKSDB_PROVIDER``).
     """
-    spark = stream.sparkSession
     key = F.struct("landed_at", "file_name", "line_number")
+    # In a stream, current_timestamp() is the micro-batch's own (replay-stable) time.
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*trip_columns).agg(
+        F.min(key).alias("k"),
+        F.min("batch_time").alias("first_batch"),
+        F.max("batch_time").alias("this_batch"),
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy(*trip_columns).agg(F.min(key).alias("k")).select(*trip_columns, "k.*")
-        try:
-            seen = spark.read.parquet(target).filter(F.col("batch_id") < batch_id).select(*trip_columns)
-        except AnalysisException:
-            # Nothing has been passed yet.
-            seen = None
-        if seen is not None:
-            cond = None
-            for c in trip_columns:
-                e = firsts[c].eqNullSafe(seen[c])
-                cond = e if cond is None else cond & e
-            firsts = firsts.join(seen, cond, "left_anti")
-        _append_by_batch(firsts, batch_id, target)
-
-    writer = stream.writeStream.foreachBatch(write)
+        fresh = batch.filter(F.col("first_batch") == F.col("this_batch"))
+        _append_by_batch(fresh.select(*trip_columns, "k.*"), batch_id, target)
+
+    writer = seen.writeStream.outputMode("update").foreachBatch(write)
     return drain(writer, checkpoint_of(target))
 
 
