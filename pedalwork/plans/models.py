@@ -11,6 +11,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +46,24 @@ def _trip_features(df: DataFrame) -> DataFrame:
     )
 
 
+def _fit(pipeline: Pipeline, train: DataFrame):
+    """Fit on a training frame that is computed once and spread over the cluster.
+
+    Tree learners pass over their input several times (split candidates, binning, one
+    pass per tree level), so the parsed features are persisted for the fit and released
+    afterwards. A training frame with fewer partitions than the cluster has cores (a few
+    large input files) is spread out first so every core takes part.
+    """
+    sc = train.sparkSession.sparkContext
+    if train.rdd.getNumPartitions() < sc.defaultParallelism:
+        train = train.repartition(sc.defaultParallelism)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(train)
+    finally:
+        train.unpersist()
+
+
 def trip_duration_model(typed: DataFrame, seed: int = 11) -> DataFrame:
     """Predict trip duration from trip features: train on trips before 2019, predict the
     later ones. Trees minimise absolute error. Returns ``(file_name, line_number,
@@ -62,10 +81,10 @@ def trip_duration_model(typed: DataFrame, seed: int = 11) -> DataFrame:
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=inputs, outputCol="features"),
-            GBTRegressor(lossType="absolute", maxIter=40, maxDepth=5, seed=seed),
+            GBTRegressor(lossType="absolute", maxIter=10, maxDepth=5, seed=seed),
         ]
     )
-    model = pipeline.fit(train)
+    model = _fit(pipeline, train.select(*inputs, "label"))
     return model.transform(later).select(
         "file_name", "line_number", F.col("prediction").alias("predicted_duration")
     )
@@ -85,10 +104,10 @@ def usertype_classifier(curated: DataFrame, seed: int = 13) -> DataFrame:
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=inputs, outputCol="features"),
-            GBTClassifier(labelCol="label", maxIter=30, maxDepth=5, seed=seed),
+            GBTClassifier(labelCol="label", maxIter=10, maxDepth=5, seed=seed),
         ]
     )
-    model = pipeline.fit(feats.filter(F.col("start_ts") < split))
+    model = _fit(pipeline, feats.filter(F.col("start_ts") < split).select(*inputs, "label"))
     scored = model.transform(feats.filter(F.col("start_ts") >= split))
     return scored.select(
         F.col("label").cast("int"), vector_to_array("probability")[1].alias("p_customer")
