@@ -8,6 +8,7 @@ samples, all as distributed plans over the whole table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,17 +79,6 @@ def quarantine_marks(raw: DataFrame, rules: list[FieldRule]) -> DataFrame:
     )
 
 
-def split_quarantine(raw: DataFrame, rules: list[FieldRule]) -> tuple[DataFrame, DataFrame]:
-    """(typed loadable rows, raw quarantined rows with their first failure)."""
-    failed_column, failed_value, n_failed = first_failure(raw, rules)
-    marked = raw.withColumns(
-        {"failed_column": failed_column, "failed_value": failed_value, "n_failed": n_failed}
-    )
-    good = apply_mapping(marked.filter(F.col("n_failed") == 0), rules)
-    bad = marked.filter(F.col("n_failed") > 0)
-    return good, bad
-
-
 def column_profile(raw: DataFrame, rules: list[FieldRule]) -> DataFrame:
     """Per raw column: rows, NULLs, values failing the mapped type, distinct texts and
     text lengths.
@@ -257,16 +247,35 @@ def run_catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, name)
 
 
+def quarantine_job(raw: DataFrame, rules: list[FieldRule], curated_path: str, quarantine_path: str, marks_path: str) -> str:
+    """Write loadable rows (typed) to ``curated_path``, failing rows (raw, with their first
+    failure) to ``quarantine_path`` and the per-row marks to ``marks_path``.
+
+    The rows are classified once and kept for the three writes, then released.
+    """
+    failed_column, failed_value, n_failed = first_failure(raw, rules)
+    marked = raw.withColumns(
+        {"failed_column": failed_column, "failed_value": failed_value, "n_failed": n_failed}
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_parquet(apply_mapping(marked.filter(F.col("n_failed") == 0), rules), curated_path, "errorifexists")
+        write_parquet(marked.filter(F.col("n_failed") > 0), quarantine_path, "errorifexists")
+        marks = marked.select("file_name", "line_number", "failed_column", "failed_value", "n_failed")
+        write_parquet(marks, marks_path, "errorifexists")
+    finally:
+        marked.unpersist()
+    return marks_path
+
+
 def run_trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write loadable rows to a curated folder and failing rows to a quarantine folder;
-    return the per-row marks."""
-    raw = _landing(spark, data_dir)
-    rules = _trip_rules(spark, data_dir)
+    """Split landed trip rows into a curated folder and a quarantine folder; return the
+    per-row marks."""
     work = new_work_dir(spark, "trip_quarantine")
-    good, bad = split_quarantine(raw, rules)
-    write_parquet(good, f"{work}/curated", mode="errorifexists")
-    write_parquet(bad, f"{work}/quarantine", mode="errorifexists")
-    return quarantine_marks(raw, rules)
+    marks = quarantine_job(
+        _landing(spark, data_dir), _trip_rules(spark, data_dir),
+        f"{work}/curated", f"{work}/quarantine", f"{work}/marks",
+    )
+    return spark.read.parquet(marks)
 
 
 def run_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

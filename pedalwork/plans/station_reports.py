@@ -422,22 +422,28 @@ def bike_last_seen(curated: DataFrame) -> DataFrame:
     )
 
 
-def approx_duration_percentiles(curated: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median, 90th and 99th percentile duration per start station and year.
-
-    ``percentile_approx`` keeps a bounded quantile summary per group and merges the
-    summaries across tasks; its rank error is at most ``n / accuracy``.
+def approx_duration_percentiles(curated: DataFrame, quantiles=(0.5, 0.9, 0.99)) -> DataFrame:
+    """Median, 90th and 99th percentile duration per start station and year.
+
+    Each percentile is the nearest-rank value: the smallest duration with at least
+    ceil(q * n) of the group's durations at or below it. Durations are first reduced to
+    (group, duration, count) rows with partial aggregation; the running counts then run
+    over distinct durations only, so a busy station costs as many rows as it has distinct
+    durations, not trips.
     """
     t = with_start(curated).filter(F.col("tripduration").isNotNull())
-    q = F.percentile_approx("tripduration", [0.5, 0.9, 0.99], accuracy)
-    return t.groupBy("start_station_id", "year").agg(
-        F.count(F.lit(1)).alias("n"), q.alias("q")
-    ).select(
-        "start_station_id", "year", "n",
-        F.col("q")[0].alias("p50_duration"),
-        F.col("q")[1].alias("p90_duration"),
-        F.col("q")[2].alias("p99_duration"),
+    keys = ["start_station_id", "year"]
+    counts = t.groupBy(*keys, "tripduration").agg(F.count(F.lit(1)).alias("c"))
+    running = Window.partitionBy(*keys).orderBy("tripduration").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumns(
+        {"cum": F.sum("c").over(running), "n": F.sum("c").over(Window.partitionBy(*keys))}
     )
+    names = ["p50_duration", "p90_duration", "p99_duration"]
+    picks = [
+        F.min(F.when(F.col("cum") >= F.ceil(F.lit(q) * F.col("n")), F.col("tripduration"))).alias(name)
+        for q, name in zip(quantiles, names)
+    ]
+    return ranked.groupBy(*keys).agg(F.first("n").cast("bigint").alias("n"), *picks)
 
 
 def approx_distinct_bikes(curated: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -735,3 +741,11 @@ r AS (SELECT *, row_number() OVER (PARTITION BY bikeid ORDER BY s DESC, e DESC N
 SELECT bikeid, s AS last_start, e AS last_stop, end_station_id AS last_station_id,
        end_station_name AS last_station_name, n AS n_trips FROM r WHERE rk = 1
 """
+
+APPROX_DURATION_PERCENTILES_SQL = f"""
+SELECT start_station_id, {_YEAR} AS year, count(*) AS n,
+       list_sort(list(tripduration))[CAST(ceil(0.5 * count(*)) AS BIGINT)] AS p50_duration,
+       list_sort(list(tripduration))[CAST(ceil(0.9 * count(*)) AS BIGINT)] AS p90_duration,
+       list_sort(list(tripduration))[CAST(ceil(0.99 * count(*)) AS BIGINT)] AS p99_duration
+FROM trip_curated WHERE tripduration IS NOT NULL GROUP BY 1, 2
+"""

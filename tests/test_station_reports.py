@@ -28,6 +28,7 @@ CASES = [
     (sr.run_great_circle_distance, sr.GREAT_CIRCLE_DISTANCE_SQL),
     (sr.run_bike_year_usage, sr.BIKE_YEAR_USAGE_SQL),
     (sr.run_bike_last_seen, sr.BIKE_LAST_SEEN_SQL),
+    (sr.run_approx_duration_percentiles, sr.APPROX_DURATION_PERCENTILES_SQL),
 ]
 
 
@@ -36,3 +37,41 @@ def test_report_matches_sql(spark, data_root, run, sql):
     for folder in ("sf0.01", "odd"):
         path = f"{data_root}/{folder}"
         assert_matches(run(spark, path), sql, path)
+
+
+def test_percentiles_are_nearest_rank_values(spark, mid_dir):
+    import math
+
+    from tests.oracle import duckdb_result
+
+    got = {(r.start_station_id, r.year): r for r in sr.run_approx_duration_percentiles(spark, mid_dir).collect()}
+    _, rows = duckdb_result(
+        f"SELECT start_station_id, {sr._YEAR} AS year, list(tripduration) FROM trip_curated "
+        "WHERE tripduration IS NOT NULL GROUP BY 1, 2",
+        mid_dir,
+    )
+    assert len(got) == len(rows)
+    for sid, year, values in rows:
+        r = got[(sid, year)]
+        n = len(values)
+        assert r.n == n
+        for q, v in ((0.5, r.p50_duration), (0.9, r.p90_duration), (0.99, r.p99_duration)):
+            ordered = sorted(values)
+            assert v == ordered[math.ceil(q * n) - 1]
+
+
+def test_approx_distinct_bikes_within_tolerance(spark, mid_dir):
+    from tests.oracle import duckdb_result
+
+    got = {(r.start_station_id, r.month): r for r in sr.run_approx_distinct_bikes(spark, mid_dir).collect()}
+    _, rows = duckdb_result(
+        f"SELECT start_station_id, CAST(date_trunc('month', {sr._TS}) AS DATE), count(*), count(DISTINCT bikeid) "
+        f"FROM trip_curated WHERE start_station_id IS NOT NULL AND bikeid IS NOT NULL AND {sr._TS} IS NOT NULL "
+        "GROUP BY 1, 2",
+        mid_dir,
+    )
+    assert len(got) == len(rows)
+    for sid, month, n, exact in rows:
+        r = got[(sid, month)]
+        assert r.n_trips == n
+        assert abs(r.approx_bikes - exact) <= max(1, 0.05 * exact)
