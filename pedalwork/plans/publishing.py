@@ -17,9 +17,9 @@ from pedalwork.plans.trips import (
     STATS_COLUMNS,
     STATS_KEYS,
     STATS_SCHEMA,
-    curate,
     read_curated,
     station_year_statistics,
+    write_curated,
 )
 from pedalwork.session import new_work_dir, read_table, table_path, unique_name
 from pedalwork.sinks import load_table, write_parquet, write_snapshot
@@ -70,7 +70,7 @@ def daily_run(
     report = infer_schema(raw, [c for c in raw.columns if c not in ("file_name", "line_number", "landed_at")])
     if schema_report_path:
         write_parquet(report, schema_report_path, mode="overwrite")
-    write_parquet(curate(raw, mappings, "trips"), curated_path, mode="overwrite")
+    write_curated(raw, mappings, curated_path, "trips")
     stats = station_year_statistics(read_curated(spark, curated_path))
     snapshot = write_snapshot(stats, snapshot_root, run_time)
     return DailyRunResult(True, report, curated_path, snapshot)
@@ -178,7 +178,7 @@ def run_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         ("a", raw.filter(F.col("landed_at") < F.lit(cutoff)), FIRST_RUN),
         ("b", raw, SECOND_RUN),
     ):
-        curated_path = write_parquet(curate(rows, mappings, "trips"), f"{work}/{name}/curated", "overwrite")
+        curated_path = write_curated(rows, mappings, f"{work}/{name}/curated", "trips")
         stats = station_year_statistics(read_curated(spark, curated_path))
         snapshots.append(spark.read.schema(STATS_SCHEMA).parquet(write_snapshot(stats, f"{work}/{name}/snapshots", run_time)))
     return snapshot_diff(*snapshots)

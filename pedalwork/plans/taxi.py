@@ -16,7 +16,7 @@ from pedalwork.operators.mapping import apply_mapping, load_mapping
 from pedalwork.operators.schema import drop_null_fields
 from pedalwork.plans import reference_sql as _r
 from pedalwork.session import new_work_dir, read_table
-from pedalwork.sinks import write_parquet
+from pedalwork.sinks import write_parquet_pruned
 
 # Fare components that add up to the billed total (the e-hail fee is left out).
 FARE_PARTS = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge")
@@ -59,11 +59,17 @@ def taxi_amount_check(raw: DataFrame, tolerance: float = 0.005) -> DataFrame:
     )
 
 
+def curate_taxi_job(raw: DataFrame, mappings: DataFrame, target_path: str) -> str:
+    """Type raw taxi rows and overwrite the Parquet target without all-NULL columns; the
+    empty columns are learned while writing, so the input is read once."""
+    write_parquet_pruned(apply_mapping(raw, load_mapping(mappings, "taxi")), target_path, mode="overwrite")
+    return target_path
+
+
 def run_curate_taxi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the landed taxi rows into Parquet (overwrite) and read the result back."""
     raw = read_table(spark, data_dir, "taxi_landing")
-    curated = curate_taxi(raw, read_table(spark, data_dir, "field_mappings"))
-    path = write_parquet(curated, f"{new_work_dir(spark, 'curate_taxi')}/curated", mode="overwrite")
+    path = curate_taxi_job(raw, read_table(spark, data_dir, "field_mappings"), f"{new_work_dir(spark, 'curate_taxi')}/curated")
     return spark.read.parquet(path)
 
 

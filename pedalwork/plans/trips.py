@@ -22,7 +22,7 @@ from pedalwork.plans import reference_sql as rsql
 from pedalwork.operators.mapping import apply_mapping, load_mapping
 from pedalwork.operators.schema import drop_null_fields, resolve_choice
 from pedalwork.session import new_work_dir, read_table
-from pedalwork.sinks import write_parquet, write_snapshot
+from pedalwork.sinks import write_parquet, write_parquet_pruned, write_snapshot
 from pedalwork.sources.catalog import register_table, scan_table
 from pedalwork.sources.files import read_parquet
 
@@ -118,11 +118,24 @@ def station_year_stats_job(
     return write_snapshot(stats, snapshot_root, run_time)
 
 
+def curate_typed(raw: DataFrame, mappings: DataFrame, mapping_name: str = "trips") -> DataFrame:
+    """Type raw rows by a named mapping and resolve mixed-type columns."""
+    return resolve_choice(apply_mapping(raw, load_mapping(mappings, mapping_name)))
+
+
 def curate(raw: DataFrame, mappings: DataFrame, mapping_name: str = "trips") -> DataFrame:
-    """Type raw rows by a named mapping, resolve mixed columns and prune all-NULL ones."""
-    rules = load_mapping(mappings, mapping_name)
-    typed = apply_mapping(raw, rules)
-    return drop_null_fields(resolve_choice(typed))
+    """Type raw rows by a named mapping, resolve mixed columns and prune all-NULL ones.
+
+    Pruning needs a census of the data first; jobs that write the result use
+    ``write_curated`` instead, which learns the empty columns during the write.
+    """
+    return drop_null_fields(curate_typed(raw, mappings, mapping_name))
+
+
+def write_curated(raw: DataFrame, mappings: DataFrame, target_path: str, mapping_name: str = "trips") -> str:
+    """Curate raw rows and overwrite the Parquet target, leaving out all-NULL columns."""
+    write_parquet_pruned(curate_typed(raw, mappings, mapping_name), target_path, mode="overwrite")
+    return target_path
 
 
 def curate_trips_job(
@@ -138,8 +151,7 @@ def curate_trips_job(
     """Register raw files as a catalog table, scan it by name, curate and overwrite
     the curated Parquet target. Returns the target path."""
     name = register_table(spark, database, table, raw_path, raw_format, **read_options)
-    curated = curate(scan_table(spark, name), mappings, "trips")
-    return write_parquet(curated, target_path, mode="overwrite")
+    return write_curated(scan_table(spark, name), mappings, target_path, "trips")
 
 
 def run_station_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SNAPSHOT_FORMAT = "%Y-%m-%d-%H-%M"
 
@@ -25,6 +27,48 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
     return path
 
 
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created for its own staging."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def write_parquet_pruned(df: DataFrame, path: str, mode: str = "overwrite") -> list[str]:
+    """Write ``df`` as Parquet without the columns that are NULL in every row.
+
+    The non-NULL count of every column is observed while the data is written, so the
+    usual case (no empty column) reads the input once. Only when some column turns out
+    to be empty is the written data re-read (as narrow Parquet columns), staged without
+    that column in a folder made for it, and written back; the staging folder is removed
+    afterwards. Empty strings, zero and NaN are values; an input without rows keeps every
+    column. Returns the columns written. Struct columns are written as they are.
+    """
+    spark = df.sparkSession
+    metrics = Observation("non_null_columns")
+    observed = df.observe(
+        metrics, F.count(F.lit(1)).alias("\u0000rows"), *[F.count(F.col(f"`{c}`")).alias(c) for c in df.columns]
+    )
+    observed.write.mode(mode).parquet(path)
+    counts = metrics.get
+    if counts["\u0000rows"] == 0:
+        return list(df.columns)
+    empty = [
+        f.name for f in df.schema.fields
+        if counts[f.name] == 0 and not isinstance(f.dataType, T.StructType)
+    ]
+    if not empty:
+        return list(df.columns)
+    kept = [c for c in df.columns if c not in empty]
+    if not kept:
+        raise ValueError("every column is NULL in every row; nothing would remain")
+    staging = f"{path.rstrip('/')}.pruning"
+    spark.read.parquet(path).select(*kept).write.mode("errorifexists").parquet(staging)
+    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+    _remove_own_folder(spark, staging)
+    return kept
+
+
 def run_stamp(run_time: datetime | None = None) -> str:
     """The snapshot directory name of a run: its minute in UTC as ``yyyy-MM-dd-HH-mm``."""
     t = run_time or datetime.now(timezone.utc)
@@ -54,4 +98,4 @@ def load_table(spark: SparkSession, snapshot_path: str, table: str, mode: str =
     return spark.table(table)
 
 
-__all__ = ["load_table", "run_stamp", "write_parquet", "write_snapshot"]
+__all__ = ["load_table", "run_stamp", "write_parquet", "write_parquet_pruned", "write_snapshot"]

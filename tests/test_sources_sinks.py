@@ -80,3 +80,17 @@ def test_table_load_matches_columns_by_name(spark, tmp_dir):
     got = load_table(spark, second, "loaded_by_name")
     assert sorted((r.k, r.v) for r in got.collect()) == [("A", 1), ("B", 2)]
     spark.sql("DROP TABLE loaded_by_name")
+
+
+def test_pruned_write_learns_empty_columns_while_writing(spark, tmp_dir):
+    from pedalwork.sinks import write_parquet_pruned
+
+    df = spark.createDataFrame([(1, None, ""), (2, None, "")], "a long, b string, c string")
+    assert write_parquet_pruned(df, os.path.join(tmp_dir, "one"), "overwrite") == ["a", "c"]
+    assert spark.read.parquet(os.path.join(tmp_dir, "one")).columns == ["a", "c"]
+    assert spark.read.parquet(os.path.join(tmp_dir, "one")).count() == 2
+    assert not os.path.exists(os.path.join(tmp_dir, "one.pruning"))
+    full = spark.createDataFrame([(1, "x")], "a long, b string")
+    assert write_parquet_pruned(full, os.path.join(tmp_dir, "two"), "overwrite") == ["a", "b"]
+    empty = spark.createDataFrame([], "a long, b string")
+    assert write_parquet_pruned(empty, os.path.join(tmp_dir, "three"), "overwrite") == ["a", "b"]
