@@ -422,6 +422,35 @@ def bike_last_seen(curated: DataFrame) -> DataFrame:
     )
 
 
+def station_hourly_net_flow(curated: DataFrame) -> DataFrame:
+    """A station's typical week: departures and arrivals per day of week (1 = Monday)
+    and hour of day, counted by trip start and stop times, with net flow = arrivals -
+    departures. The input to scheduling rebalancing trucks."""
+    t = curated.select(
+        "start_station_id", "end_station_id",
+        parse_wall_clock(F.col("starttime")).alias("s"), parse_wall_clock(F.col("stoptime")).alias("e"),
+    )
+    events = t.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("start_station_id").alias("station_id"), F.col("s").alias("ts"),
+                         F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+                F.struct(F.col("end_station_id").alias("station_id"), F.col("e").alias("ts"),
+                         F.lit(0).alias("dep"), F.lit(1).alias("arr")),
+            )
+        ).alias("v")
+    ).select("v.*").filter(F.col("station_id").isNotNull() & F.col("ts").isNotNull())
+    return (
+        events.groupBy(
+            "station_id",
+            (F.weekday("ts") + 1).cast("int").alias("day_of_week"),
+            F.hour("ts").cast("int").alias("hour"),
+        )
+        .agg(F.sum("dep").cast("bigint").alias("departures"), F.sum("arr").cast("bigint").alias("arrivals"))
+        .withColumn("net_flow", F.col("arrivals") - F.col("departures"))
+    )
+
+
 def approx_duration_percentiles(curated: DataFrame, quantiles=(0.5, 0.9, 0.99)) -> DataFrame:
     """Median, 90th and 99th percentile duration per start station and year.
 
@@ -541,6 +570,10 @@ def run_bike_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return bike_last_seen(_curated(spark, data_dir))
 
 
+def run_station_hourly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_hourly_net_flow(_curated(spark, data_dir))
+
+
 def run_approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_duration_percentiles(_curated(spark, data_dir))
 
@@ -749,3 +782,14 @@ SELECT start_station_id, {_YEAR} AS year, count(*) AS n,
        list_sort(list(tripduration))[CAST(ceil(0.99 * count(*)) AS BIGINT)] AS p99_duration
 FROM trip_curated WHERE tripduration IS NOT NULL GROUP BY 1, 2
 """
+
+STATION_HOURLY_NET_FLOW_SQL = f"""
+WITH e AS (
+  SELECT start_station_id AS station_id, {_TS} AS ts, 1 AS dep, 0 AS arr FROM trip_curated
+  UNION ALL
+  SELECT end_station_id, {_r.wall_clock('stoptime')}, 0, 1 FROM trip_curated)
+SELECT station_id, CAST(isodow(ts) AS INTEGER) AS day_of_week, CAST(hour(ts) AS INTEGER) AS hour,
+       CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals,
+       CAST(sum(arr) - sum(dep) AS BIGINT) AS net_flow
+FROM e WHERE station_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2, 3
+"""

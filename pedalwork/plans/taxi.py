@@ -59,6 +59,21 @@ def taxi_amount_check(raw: DataFrame, tolerance: float = 0.005) -> DataFrame:
     )
 
 
+def taxi_zone_flows(typed: DataFrame) -> DataFrame:
+    """Pick-up to drop-off zone flows per pick-up year: trips, mean distance and mean
+    billed total (the taxi counterpart of the station flow matrix)."""
+    year = date_prefix_year(F.col("lpep_pickup_datetime")).cast("int")
+    return (
+        typed.filter(F.col("pulocationid").isNotNull() & F.col("dolocationid").isNotNull())
+        .groupBy("pulocationid", "dolocationid", year.alias("pickup_year"))
+        .agg(
+            F.count(F.lit(1)).alias("n_trips"),
+            F.avg("trip_distance").alias("avg_trip_distance"),
+            F.avg("total_amount").alias("avg_total_amount"),
+        )
+    )
+
+
 def curate_taxi_job(raw: DataFrame, mappings: DataFrame, target_path: str) -> str:
     """Type raw taxi rows and overwrite the Parquet target without all-NULL columns; the
     empty columns are learned while writing, so the input is read once."""
@@ -84,6 +99,12 @@ def run_taxi_zone_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxi_zone_year_stats(typed)
 
 
+def run_taxi_zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_table(spark, data_dir, "taxi_landing")
+    typed = apply_mapping(raw, load_mapping(read_table(spark, data_dir, "field_mappings"), "taxi"))
+    return taxi_zone_flows(typed)
+
+
 def run_taxi_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxi_amount_check(read_table(spark, data_dir, "taxi_landing"))
 
@@ -135,3 +156,9 @@ SELECT year, payment_type, count(*) AS n_rows,
        count(*) FILTER (WHERE fare < 0) AS n_negative, sum(total) AS sum_total
 FROM t GROUP BY 1, 2
 """
+
+TAXI_ZONE_FLOWS_SQL = f"""
+SELECT pulocationid, dolocationid, {_r.date_prefix_year('lpep_pickup_datetime')} AS pickup_year, count(*) AS n_trips,
+       avg(trip_distance) AS avg_trip_distance, avg(total_amount) AS avg_total_amount
+FROM {TYPED_TAXI_SQL} WHERE pulocationid IS NOT NULL AND dolocationid IS NOT NULL GROUP BY 1, 2, 3
+"""

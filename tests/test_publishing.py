@@ -15,6 +15,7 @@ CASES = [
     (taxi.run_drop_null_fields, taxi.DROP_NULL_FIELDS_SQL),
     (taxi.run_taxi_zone_year_stats, taxi.TAXI_ZONE_YEAR_STATS_SQL),
     (taxi.run_taxi_amount_check, taxi.TAXI_AMOUNT_CHECK_SQL),
+    (taxi.run_taxi_zone_flows, taxi.TAXI_ZONE_FLOWS_SQL),
     (lf.run_landing_manifest, lf.LANDING_MANIFEST_SQL),
     (lf.run_header_check, lf.HEADER_CHECK_SQL),
     (lf.run_header_drift_by_month, lf.HEADER_DRIFT_BY_MONTH_SQL),

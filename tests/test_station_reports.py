@@ -29,6 +29,7 @@ CASES = [
     (sr.run_bike_year_usage, sr.BIKE_YEAR_USAGE_SQL),
     (sr.run_bike_last_seen, sr.BIKE_LAST_SEEN_SQL),
     (sr.run_approx_duration_percentiles, sr.APPROX_DURATION_PERCENTILES_SQL),
+    (sr.run_station_hourly_net_flow, sr.STATION_HOURLY_NET_FLOW_SQL),
 ]
 
 
