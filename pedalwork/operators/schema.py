@@ -51,6 +51,34 @@ def infer_schema(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.agg(F.array(*cells).alias("cols")).select(F.inline("cols"))
 
 
+def schema_census(columns: list[str]) -> list[Column]:
+    """Aggregate expressions counting, per text column, its rows, values and value kinds.
+
+    They can run as an ordinary aggregate or be observed while another action (such as a
+    curation write) passes over the same rows, so discovery costs no extra pass.
+    """
+    exprs = [F.count(F.lit(1)).alias("rows")]
+    for i, name in enumerate(columns):
+        kind = text_kind(_q(name))
+        exprs += [
+            F.count(_q(name)).alias(f"v{i}"),
+            F.count_if(kind == "string").alias(f"s{i}"),
+            F.count_if(kind == "double").alias(f"d{i}"),
+        ]
+    return exprs
+
+
+def schema_report(spark: SparkSession, columns: list[str], census) -> DataFrame:
+    """The ``infer_schema`` rows built from a collected ``schema_census`` result."""
+    c = census.asDict() if hasattr(census, "asDict") else dict(census)
+    rows = []
+    for i, name in enumerate(columns):
+        n_values, n_string, n_double = c[f"v{i}"], c[f"s{i}"], c[f"d{i}"]
+        inferred = "string" if n_values == 0 or n_string > 0 else ("double" if n_double > 0 else "bigint")
+        rows.append((i + 1, name, inferred, n_values, c["rows"] - n_values))
+    return spark.createDataFrame(rows, "ordinal int, column_name string, inferred_type string, n_values bigint, n_null bigint")
+
+
 def describe_schema(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Column names and simple SQL type names of a DataFrame, one row per top-level column."""
     spark = spark or df.sparkSession

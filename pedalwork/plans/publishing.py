@@ -6,11 +6,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pedalwork.operators.aggregate import preview, summarize
-from pedalwork.operators.schema import describe_schema, infer_schema
+from pedalwork.operators.schema import describe_schema, schema_census, schema_report
 from pedalwork.plans import reference_sql as _r
 from pedalwork.plans.trips import (
     CURATED_SCHEMA,
@@ -67,10 +67,13 @@ def daily_run(
         return DailyRunResult(proceeded=False)
     name = register_table(spark, database, table, raw_path, raw_format)
     raw = scan_table(spark, name)
-    report = infer_schema(raw, [c for c in raw.columns if c not in ("file_name", "line_number", "landed_at")])
+    columns = [c for c in raw.columns if c not in ("file_name", "line_number", "landed_at")]
+    # Schema discovery is observed during the curation write: one pass over the raw rows.
+    census = Observation("raw_schema")
+    write_curated(raw.observe(census, *schema_census(columns)), mappings, curated_path, "trips")
+    report = schema_report(spark, columns, census.get)
     if schema_report_path:
         write_parquet(report, schema_report_path, mode="overwrite")
-    write_curated(raw, mappings, curated_path, "trips")
     stats = station_year_statistics(read_curated(spark, curated_path))
     snapshot = write_snapshot(stats, snapshot_root, run_time)
     return DailyRunResult(True, report, curated_path, snapshot)
