@@ -17,6 +17,13 @@ from pyspark.sql.streaming import DataStreamWriter
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, snapshotted to the checkpoint)
+    instead of executor heap. Call before starting queries whose state grows with the
+    data, such as first-occurrence de-duplication or sessions without a watermark."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def landing_stream(
     spark: SparkSession,
     path: str,

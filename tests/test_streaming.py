@@ -94,3 +94,26 @@ def test_dead_letters_and_good_rows_partition_the_input(spark, tmp_dir):
     assert bad == [(2, "tripduration", "6O"), (3, "bikeid", "five")]
     ok = jobs.read_batches(spark, good).select("file_name", "tripduration", "bikeid").collect()
     assert [tuple(r) for r in ok] == [("f", 60, 5)]
+
+
+def test_first_occurrence_with_rocksdb_state(spark, tmp_dir):
+    from pedalwork.streaming.files import use_rocksdb_state
+
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    use_rocksdb_state(spark)
+    try:
+        landing, target = os.path.join(tmp_dir, "landing"), os.path.join(tmp_dir, "passed")
+        glob = os.path.join(landing, "*")
+        cols = ["tripduration", "starttime", "bikeid", "start_station_name"]
+        trip = ("60", "2019-01-01 00:00:00", "1", "X")
+        _deliver(spark, landing, "d1", [("a", 3, _landed(1), *trip), ("a", 1, _landed(1), *trip)])
+        jobs.first_occurrences(landing_stream(spark, glob, RAW_SCHEMA), cols, target)
+        _deliver(spark, landing, "d2", [("b", 1, _landed(2), *trip)])
+        jobs.first_occurrences(landing_stream(spark, glob, RAW_SCHEMA), cols, target)
+        got = [(r.file_name, r.line_number) for r in jobs.read_batches(spark, target).collect()]
+        assert got == [("a", 1)]
+    finally:
+        if before is None:
+            spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+        else:
+            spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
