@@ -55,6 +55,7 @@ def daily_run(
     table: str = "data",
     prefix: str = "landing/trips/",
     schema_report_path: str | None = None,
+    suffix: str = ".csv",
 ) -> DailyRunResult:
     """The daily run: manifest, schema report, registration, curation, statistics.
 
@@ -63,7 +64,7 @@ def daily_run(
     ``schema_report_path`` when given. The curated target is overwritten, so a rerun on
     the same input gives an equal snapshot without repeating curated rows.
     """
-    if not may_proceed(landing_manifest(listing, prefix)):
+    if not may_proceed(landing_manifest(listing, prefix, suffix)):
         return DailyRunResult(proceeded=False)
     name = register_table(spark, database, table, raw_path, raw_format)
     raw = scan_table(spark, name)
