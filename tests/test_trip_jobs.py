@@ -87,3 +87,27 @@ def test_curation_keeps_rows_and_prunes_only_empty_columns(spark, small_dir, tmp
     assert "gender" not in curated.columns
     assert curated.count() == raw.count()
     assert curated.columns == [c for c in trips.CURATED_COLUMNS if c != "gender"]
+
+
+def test_curation_reads_csv_with_raw_header_names(spark, small_dir, tmp_dir):
+    import os
+
+    header = ("tripduration,starttime,stoptime,start station id,start station name,start station latitude,"
+              "start station longitude,end station id,end station name,end station latitude,end station longitude,"
+              "bikeid,usertype,birth year,gender")
+    # Made-up export lines, including padded, decimal and missing values.
+    lines = [
+        "612,2019-01-01 00:00:00,2019-01-01 00:10:12,72,W 52 St,40.76,-73.99,79,Franklin St,40.71,-74.00,33,Subscriber,1985,1",
+        " 300 ,1/2/2015 0:01,1/2/2015 0:06,519.0,Pier 40,40.72,-74.01,,,,,44,customer,\\N,0",
+    ]
+    raw = os.path.join(tmp_dir, "raw")
+    os.makedirs(raw)
+    with open(os.path.join(raw, "part-00000.csv"), "w", encoding="utf-8") as f:
+        f.write(header + "\n" + "\n".join(lines) + "\n")
+    mappings = spark.read.parquet(f"{small_dir}/field_mappings.parquet")
+    target = trips.curate_trips_job(spark, raw, mappings, os.path.join(tmp_dir, "curated"), raw_format="csv")
+    rows = sorted(spark.read.parquet(target).collect(), key=lambda r: r.tripduration)
+    assert [r.tripduration for r in rows] == [300, 612]
+    assert rows[0].start_station_id is None and rows[1].start_station_id == 72
+    assert rows[0].birth_year is None and rows[1].birth_year == 1985
+    assert "end_station_id" in spark.read.parquet(target).columns
