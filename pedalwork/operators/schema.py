@@ -18,22 +18,53 @@ def _q(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def _kind_columns(columns: list[str]) -> dict[str, Column]:
+    return {f"__kind_{i}": text_kind(_q(name)) for i, name in enumerate(columns)}
+
+
+def schema_census(columns: list[str]) -> list[Column]:
+    """Aggregate expressions counting, per text column, its rows, values and value kinds.
+
+    They read the kind columns added by ``with_kinds`` (each value is classified once)
+    and can run as an ordinary aggregate or be observed while another action (such as a
+    curation write) passes over the same rows, so discovery costs no extra pass.
+    """
+    exprs = [F.count(F.lit(1)).alias("rows")]
+    for i in range(len(columns)):
+        kind = F.col(f"__kind_{i}")
+        exprs += [
+            F.count(kind).alias(f"v{i}"),
+            F.count_if(kind == "string").alias(f"s{i}"),
+            F.count_if(kind == "double").alias(f"d{i}"),
+        ]
+    return exprs
+
+
+def with_kinds(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` with one value-kind column per text column, for ``schema_census``."""
+    return df.withColumns(_kind_columns(columns))
+
+
+def observe_schema(df: DataFrame, columns: list[str], observation) -> DataFrame:
+    """``df`` unchanged, with the schema census of ``columns`` observed as it is read."""
+    kinds = _kind_columns(columns)
+    return with_kinds(df, columns).observe(observation, *schema_census(columns)).drop(*kinds)
+
+
 def infer_schema(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per text column: ``(ordinal, column_name, inferred_type, n_values, n_null)``.
 
     Every non-NULL value is classified as long, double or string (blanks around it
     ignored). ``bigint`` when every value is long; ``double`` when every value is a number
     and at least one is not long; ``string`` otherwise, including columns with no values.
-    The whole census is one aggregate and stays distributed: the result is built from the
-    aggregate row inside Spark.
+    The whole census is one aggregate and stays distributed: the result rows are built
+    from the aggregate row inside Spark.
     """
     columns = list(columns) if columns is not None else list(df.columns)
+    census = with_kinds(df.select(*[_q(c) for c in columns]), columns).agg(*schema_census(columns))
     cells = []
-    for i, name in enumerate(columns, start=1):
-        kind = text_kind(_q(name))
-        n_values = F.count(_q(name))
-        n_string = F.count_if(kind == "string")
-        n_double = F.count_if(kind == "double")
+    for i, name in enumerate(columns):
+        n_values, n_string, n_double = F.col(f"v{i}"), F.col(f"s{i}"), F.col(f"d{i}")
         inferred = (
             F.when((n_values == 0) | (n_string > 0), F.lit("string"))
             .when(n_double > 0, F.lit("double"))
@@ -41,31 +72,14 @@ def infer_schema(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
         )
         cells.append(
             F.struct(
-                F.lit(i).cast("int").alias("ordinal"),
+                F.lit(i + 1).cast("int").alias("ordinal"),
                 F.lit(name).alias("column_name"),
                 inferred.alias("inferred_type"),
                 n_values.cast("bigint").alias("n_values"),
-                (F.count(F.lit(1)) - n_values).cast("bigint").alias("n_null"),
+                (F.col("rows") - n_values).cast("bigint").alias("n_null"),
             )
         )
-    return df.agg(F.array(*cells).alias("cols")).select(F.inline("cols"))
-
-
-def schema_census(columns: list[str]) -> list[Column]:
-    """Aggregate expressions counting, per text column, its rows, values and value kinds.
-
-    They can run as an ordinary aggregate or be observed while another action (such as a
-    curation write) passes over the same rows, so discovery costs no extra pass.
-    """
-    exprs = [F.count(F.lit(1)).alias("rows")]
-    for i, name in enumerate(columns):
-        kind = text_kind(_q(name))
-        exprs += [
-            F.count(_q(name)).alias(f"v{i}"),
-            F.count_if(kind == "string").alias(f"s{i}"),
-            F.count_if(kind == "double").alias(f"d{i}"),
-        ]
-    return exprs
+    return census.select(F.inline(F.array(*cells)))
 
 
 def schema_report(spark: SparkSession, columns: list[str], census) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pedalwork.operators.aggregate import preview, summarize
-from pedalwork.operators.schema import describe_schema, schema_census, schema_report
+from pedalwork.operators.schema import describe_schema, observe_schema, schema_report
 from pedalwork.plans import reference_sql as _r
 from pedalwork.plans.trips import (
     CURATED_SCHEMA,
@@ -71,7 +71,7 @@ def daily_run(
     columns = [c for c in raw.columns if c not in ("file_name", "line_number", "landed_at")]
     # Schema discovery is observed during the curation write: one pass over the raw rows.
     census = Observation("raw_schema")
-    write_curated(raw.observe(census, *schema_census(columns)), mappings, curated_path, "trips")
+    write_curated(observe_schema(raw, columns, census), mappings, curated_path, "trips")
     report = schema_report(spark, columns, census.get)
     if schema_report_path:
         write_parquet(report, schema_report_path, mode="overwrite")

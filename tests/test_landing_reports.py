@@ -115,11 +115,13 @@ def test_stratified_sample_sizes_and_repeatability(spark, mid_dir):
 def test_observed_schema_census_equals_infer_schema(spark, small_dir):
     from pyspark.sql import Observation
 
-    from pedalwork.operators.schema import infer_schema, schema_census, schema_report
+    from pedalwork.operators.schema import infer_schema, observe_schema, schema_report
 
     raw = spark.read.parquet(f"{small_dir}/trip_landing.parquet")
     cols = lr.raw_trip_columns(raw)
     census = Observation("census_case")
-    raw.observe(census, *schema_census(cols)).write.format("noop").mode("overwrite").save()
+    observed = observe_schema(raw, cols, census)
+    assert observed.columns == raw.columns
+    observed.write.format("noop").mode("overwrite").save()
     got = sorted(map(tuple, schema_report(spark, cols, census.get).collect()))
     assert got == sorted(map(tuple, infer_schema(raw, cols).collect()))
