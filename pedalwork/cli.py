@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from pedalwork.plans.publishing import daily_run
 from pedalwork.plans.trips import curate_trips_job, station_year_stats_job
+from pedalwork.session import configure_for_input, input_bytes
 from pedalwork.sources.landing import list_landing
 
 
@@ -53,6 +54,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"pedalwork-{args.command}").getOrCreate()
+    source = args.curated if args.command == "stats" else args.raw
+    configure_for_input(spark, input_bytes(spark, source))
     if args.command == "curate":
         mappings = spark.read.parquet(args.mappings)
         print(curate_trips_job(spark, args.raw, mappings, args.target, raw_format=args.format))

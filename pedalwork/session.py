@@ -58,3 +58,29 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique identifier, for tables and views created per run."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (from the file system, without reading)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
+def configure_for_input(spark: SparkSession, total_bytes: int, partition_bytes: int = 128 << 20) -> int:
+    """Size shuffles for an input of ``total_bytes``; return the shuffle partition count.
+
+    Starts with about one shuffle partition per ``partition_bytes`` of input (never fewer
+    than the cluster's cores) and lets adaptive execution coalesce small partitions and
+    split skewed join partitions at run time, so partitions fit executor memory at any
+    input size.
+    """
+    n = max(spark.sparkContext.defaultParallelism, -(-total_bytes // partition_bytes))
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(partition_bytes))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(partition_bytes))
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    return n

@@ -33,3 +33,15 @@ def test_cli_daily_on_empty_landing_folder(spark, small_dir, tmp_dir, capsys):
     assert cli.main(args) == 0
     assert "nothing written" in capsys.readouterr().out
     assert not os.path.exists(os.path.join(tmp_dir, "curated"))
+
+
+def test_shuffle_sizing_follows_input(spark, small_dir):
+    from pedalwork.session import configure_for_input, input_bytes
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert input_bytes(spark, f"{small_dir}/trip_landing.parquet") > 0
+        assert configure_for_input(spark, 10 * (128 << 20)) == max(spark.sparkContext.defaultParallelism, 10)
+        assert configure_for_input(spark, 1) == spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
