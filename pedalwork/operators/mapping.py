@@ -88,11 +88,45 @@ def apply_mapping(df: DataFrame, rules: list[FieldRule]) -> DataFrame:
     return df.select(*mapped_columns(df, rules))
 
 
+def mark_failures(df: DataFrame, rules: list[FieldRule]) -> DataFrame:
+    """``df`` plus ``failed_column``, ``failed_value`` and ``n_failed`` per row.
+
+    A value fails when it is non-NULL and does not convert to its rule's target type.
+    ``failed_column`` is the source name of the first failing rule, in rule order, and
+    ``failed_value`` its original text. Each rule's check is computed once, as its own
+    column, and the three results are read from the array of checks.
+    """
+    present = [(r, source_column(df, r.source_name)) for r in rules]
+    present = [(r, name) for r, name in present if name is not None]
+    if not present:
+        return df.withColumns(
+            {
+                "failed_column": F.lit(None).cast("string"),
+                "failed_value": F.lit(None).cast("string"),
+                "n_failed": F.lit(0),
+            }
+        )
+    checks = {f"__fails_{i}": fails_type(_quoted(name), r.target_type) for i, (r, name) in enumerate(present)}
+    flagged = df.withColumns(checks)
+    flags = F.array(*[F.col(c) for c in checks])
+    first = F.array_position(flags, True)
+    names = F.array(*[F.lit(r.source_name) for r, _ in present])
+    values = F.array(*[_quoted(name).cast("string") for _, name in present])
+    return flagged.withColumns(
+        {
+            "failed_column": F.when(first > 0, F.element_at(names, first.cast("int"))),
+            "failed_value": F.when(first > 0, F.element_at(values, first.cast("int"))),
+            "n_failed": F.size(F.filter(flags, lambda x: x)).cast("int"),
+        }
+    ).drop(*checks)
+
+
 def first_failure(df: DataFrame, rules: list[FieldRule]) -> tuple[Column, Column, Column]:
     """(failed_column, failed_value, n_failed) expressions for each row of raw text.
 
     A value fails when it is non-NULL and does not convert to its rule's target type.
-    ``failed_column`` is the source name of the first failing rule, in rule order.
+    ``failed_column`` is the source name of the first failing rule, in rule order. For
+    whole frames prefer ``mark_failures``, which evaluates each check once.
     """
     failed_column = F.lit(None).cast("string")
     failed_value = F.lit(None).cast("string")

@@ -8,7 +8,6 @@ samples, all as distributed plans over the whole table.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from pedalwork.functions.time import (
     parse_wall_clock,
     year_with_us_fallback,
 )
-from pedalwork.operators.mapping import FieldRule, apply_mapping, first_failure, load_mapping, source_column
+from pedalwork.operators.mapping import FieldRule, apply_mapping, load_mapping, mark_failures, source_column
 from pedalwork.operators.schema import infer_schema, resolve_choice
 from pedalwork.plans import reference_sql as _r
 from pedalwork.plans.trips import DELIVERY_COLUMNS, RAW_DATABASE, RAW_TABLE
@@ -69,14 +68,7 @@ def birth_year_choice(raw: DataFrame) -> DataFrame:
 def quarantine_marks(raw: DataFrame, rules: list[FieldRule]) -> DataFrame:
     """Per raw row: the first column whose value does not convert, its text, and the
     number of failing columns (0 for a loadable row)."""
-    failed_column, failed_value, n_failed = first_failure(raw, rules)
-    return raw.select(
-        "file_name",
-        "line_number",
-        failed_column.alias("failed_column"),
-        failed_value.alias("failed_value"),
-        n_failed.alias("n_failed"),
-    )
+    return mark_failures(raw, rules).select("file_name", "line_number", "failed_column", "failed_value", "n_failed")
 
 
 def column_profile(raw: DataFrame, rules: list[FieldRule]) -> DataFrame:
@@ -251,19 +243,15 @@ def quarantine_job(raw: DataFrame, rules: list[FieldRule], curated_path: str, qu
     """Write loadable rows (typed) to ``curated_path``, failing rows (raw, with their first
     failure) to ``quarantine_path`` and the per-row marks to ``marks_path``.
 
-    The rows are classified once and kept for the three writes, then released.
+    Each output is its own scan of the raw rows with the checks fused into it; caching
+    the classified rows instead would hold a copy of the whole input for the three
+    writes, which costs more than re-reading the columns.
     """
-    failed_column, failed_value, n_failed = first_failure(raw, rules)
-    marked = raw.withColumns(
-        {"failed_column": failed_column, "failed_value": failed_value, "n_failed": n_failed}
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_parquet(apply_mapping(marked.filter(F.col("n_failed") == 0), rules), curated_path, "errorifexists")
-        write_parquet(marked.filter(F.col("n_failed") > 0), quarantine_path, "errorifexists")
-        marks = marked.select("file_name", "line_number", "failed_column", "failed_value", "n_failed")
-        write_parquet(marks, marks_path, "errorifexists")
-    finally:
-        marked.unpersist()
+    marked = mark_failures(raw, rules)
+    write_parquet(apply_mapping(marked.filter(F.col("n_failed") == 0), rules), curated_path, "errorifexists")
+    write_parquet(marked.filter(F.col("n_failed") > 0), quarantine_path, "errorifexists")
+    marks = marked.select("file_name", "line_number", "failed_column", "failed_value", "n_failed")
+    write_parquet(marks, marks_path, "errorifexists")
     return marks_path
 
 

@@ -19,7 +19,7 @@ from pedalwork.functions.time import (
     utc_date,
     wall_clock_of_instant,
 )
-from pedalwork.operators.mapping import FieldRule, first_failure, mapped_columns
+from pedalwork.operators.mapping import FieldRule, mapped_columns, mark_failures
 from pedalwork.plans.trips import station_year_statistics
 from pedalwork.sources.landing import is_data_file
 from pedalwork.streaming.files import drain, idempotent_batch_writer
@@ -201,10 +201,7 @@ def route_dead_letters(
 ) -> dict | None:
     """Send rows whose values do not fit the mapped types to a dead-letter folder (raw,
     with the first failing column) and the typed rest to the curated target."""
-    failed_column, failed_value, n_failed = first_failure(stream, rules)
-    marked = stream.withColumns(
-        {"failed_column": failed_column, "failed_value": failed_value, "n_failed": n_failed}
-    )
+    marked = mark_failures(stream, rules)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         good = batch.filter(F.col("n_failed") == 0)
