@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -77,15 +78,34 @@ def run_stamp(run_time: datetime | None = None) -> str:
     return t.astimezone(timezone.utc).strftime(SNAPSHOT_FORMAT)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def write_snapshot(df: DataFrame, root: str, run_time: datetime | None = None) -> str:
     """Publish ``df`` under ``<root>/<yyyy-MM-dd-HH-mm>/`` and return that path.
 
-    The clock is injectable and read in UTC. The write never overwrites: a second
-    snapshot in the same minute fails and leaves the first intact.
+    The clock is injectable and read in UTC. The data is written to a hidden staging
+    folder first and then renamed into place, so a snapshot folder only ever appears
+    complete, and a run that dies half-way leaves nothing under the stamp (readers skip
+    hidden folders). Publishing never overwrites: a second snapshot in the same minute
+    fails and leaves the first intact.
     """
-    path = f"{root.rstrip('/')}/{run_stamp(run_time)}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
+    spark = df.sparkSession
+    stamp = run_stamp(run_time)
+    final = f"{root.rstrip('/')}/{stamp}"
+    fs, final_path = _fs(spark, final)
+    if fs.exists(final_path):
+        raise FileExistsError(f"snapshot {final} already exists")
+    staging = f"{root.rstrip('/')}/.staging-{stamp}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(staging)
+    _, staging_path = _fs(spark, staging)
+    if not fs.rename(staging_path, final_path):
+        _remove_own_folder(spark, staging)
+        raise FileExistsError(f"snapshot {final} already exists")
+    return final
 
 
 def load_table(spark: SparkSession, snapshot_path: str, table: str, mode: str = "append") -> DataFrame:
