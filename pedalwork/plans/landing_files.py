@@ -70,6 +70,11 @@ def quarantined_files(checks: DataFrame) -> DataFrame:
     return checks.filter(F.col("header_status").isin("reordered", "invalid"))
 
 
+def files_to_read(checks: DataFrame) -> DataFrame:
+    """Files whose header matches the mapping by name (exact or renamed) and may be read."""
+    return checks.filter(F.col("header_status").isin("exact", "renamed"))
+
+
 def header_drift_by_month(listing: DataFrame, rules: list[FieldRule], prefix: str = TRIPS_PREFIX) -> DataFrame:
     """Files and bytes per delivery folder month (yyyyMM) and header status."""
     checks = _checked_files(listing, rules, prefix)

@@ -78,3 +78,31 @@ def test_daily_run_twice_gives_equal_snapshots(spark, small_dir, tmp_dir):
     assert runs[0] == runs[1]
     assert spark.read.parquet(f"{tmp_dir}/curated").count() == spark.read.parquet(f"{small_dir}/trip_landing.parquet").count()
     assert spark.read.parquet(f"{tmp_dir}/report").count() == 15
+
+
+def test_header_statuses(spark):
+    from pedalwork.operators.mapping import FieldRule
+
+    rules = [FieldRule(n, "string", n.replace(" ", "_"), "string") for n in ("tripduration", "start time", "bike id")]
+    bom = "\ufeff"
+    listing = spark.createDataFrame(
+        [
+            ("landing/trips/201901/a.csv", 10, "tripduration,start time,bike id"),
+            ("landing/trips/201901/b.csv", 10, f'{bom}"Trip Duration","Start Time","Bike ID"'),
+            ("landing/trips/201902/c.csv", 10, "Start Time,Trip Duration,Bike ID"),
+            ("landing/trips/201902/d.csv", 10, "tripduration,start time"),
+            ("landing/trips/201902/e.csv", 10, None),
+            ("landing/trips/201902/_SUCCESS", 0, None),
+            ("landing/taxi/201902/f.csv", 10, "x"),
+        ],
+        "file_path string, size_bytes long, header_line string",
+    )
+    got = {r.file_path.rsplit("/", 1)[-1]: (r.header_status, r.n_columns) for r in lf.header_check(listing, rules).collect()}
+    assert got == {
+        "a.csv": ("exact", 3), "b.csv": ("renamed", 3), "c.csv": ("reordered", 3),
+        "d.csv": ("invalid", 2), "e.csv": ("invalid", None),
+    }
+    readable = {r.file_path.rsplit("/", 1)[-1] for r in lf.files_to_read(lf.header_check(listing, rules)).collect()}
+    assert readable == {"a.csv", "b.csv"}
+    drift = {(r.folder_month, r.header_status): (r.n_files, r.bytes) for r in lf.header_drift_by_month(listing, rules).collect()}
+    assert drift[("201902", "invalid")] == (2, 20)
