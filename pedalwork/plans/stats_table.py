@@ -18,7 +18,7 @@ from pedalwork.operators.aggregate import partial_stats
 from pedalwork.operators.mapping import load_mapping, mapped_columns
 from pedalwork.plans import reference_sql as _r
 from pedalwork.plans.trips import STATS_KEYS, trip_features
-from pedalwork.session import new_work_dir, read_table
+from pedalwork.session import new_work_dir, read_table, shared_dir
 
 MEASURES = {"duration": "trip_duration", "distance": "trip_distance"}
 
@@ -100,10 +100,14 @@ class StationYearStatsTable:
         """
         done = self.merged_deliveries()
         fresh = rows.join(F.broadcast(done), "delivery", "left_anti")
-        new_deliveries = fresh.select("delivery").distinct()
+        # The new rows are read once: their partials (one row per delivery, station and
+        # year) are materialised, and everything else works from them.
+        shared_dir(self.spark)
+        per_delivery = delivery_partials(fresh).checkpoint()
+        new_deliveries = per_delivery.select("delivery").distinct()
         if new_deliveries.isEmpty():
             return self.current_version()
-        partials = delivery_partials(fresh).drop("delivery")
+        partials = per_delivery.drop("delivery")
         merged = (
             self.read()
             .unionByName(partials)
