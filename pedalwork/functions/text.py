@@ -13,6 +13,14 @@ from pyspark.sql import functions as F
 LONG_TEXT = r"^[+-]?[0-9]+$"
 DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# Characters integer and decimal text may use. Text made only of these characters
+# converts with try_cast exactly when it matches the patterns above: the cast grammar
+# then agrees with the patterns, while letters such as the d/f suffixes, hexadecimal
+# forms and the words NaN and Infinity, which the cast would accept, are excluded.
+# Checking the alphabet is much cheaper than matching a regular expression.
+LONG_CHARS = "0123456789+-"
+DOUBLE_CHARS = "0123456789+-.eE"
+
 # Spellings of the user types, and the label of everything else.
 USER_TYPES = ("Subscriber", "Customer")
 UNKNOWN_USER_TYPE = "Unknown"
@@ -38,27 +46,30 @@ def canonical_type(name: str) -> str:
     raise ValueError(f"unsupported field type {name!r}")
 
 
+def _only(t: Column, chars: str) -> Column:
+    return F.length(F.translate(t, chars, "")) == 0
+
+
 def is_long_text(c) -> Column:
     """True when the trimmed text is an optional sign and digits that fit in 64 bits."""
-    t = F.trim(_col(c))
-    return t.rlike(LONG_TEXT) & t.try_cast("bigint").isNotNull()
+    return text_to_bigint(c).isNotNull()
 
 
 def is_number_text(c) -> Column:
     """True when the trimmed text is integer, decimal or scientific notation."""
-    return F.trim(_col(c)).rlike(DOUBLE_TEXT)
+    return text_to_double(c).isNotNull()
 
 
 def text_to_bigint(c) -> Column:
     """bigint of trimmed integer text; NULL for anything else ('612.0', 'NULL', overflow)."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(LONG_TEXT), t.try_cast("bigint"))
+    return F.when(_only(t, LONG_CHARS), t.try_cast("bigint"))
 
 
 def text_to_double(c) -> Column:
     """double of trimmed decimal or scientific text; NULL for words such as 'NaN' or 'N/A'."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(DOUBLE_TEXT), t.try_cast("double"))
+    return F.when(_only(t, DOUBLE_CHARS), t.try_cast("double"))
 
 
 def text_kind(c) -> Column:

@@ -16,7 +16,7 @@ from pedalwork.plans import trips
 _LONG = re.compile(r"[+-]?[0-9]+")
 _DOUBLE = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
-texts = st.text(alphabet=" +-.0123456789eEx", max_size=12)
+texts = st.text(alphabet=" +-.0123456789eExdDfFNaIny\t", max_size=12)
 
 
 def _py_bigint(t):
@@ -36,8 +36,8 @@ def _py_double(t):
     return float(s) if _DOUBLE.fullmatch(s) else None
 
 
-@settings(max_examples=5, deadline=None)
-@given(st.lists(st.one_of(st.none(), texts), min_size=1, max_size=200))
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.one_of(st.none(), texts), min_size=1, max_size=300))
 def test_text_typing_matches_python_rules(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = df.select(text_to_bigint("v").alias("b"), text_to_double("v").alias("d")).collect()
