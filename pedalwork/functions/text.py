@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text patterns of the three value kinds, applied after removing surrounding blanks.
+# The pattern is checked before casting: a cast that fails is far more expensive than a
+# pattern that does not match, and the patterns keep words such as NaN out of doubles.
 LONG_TEXT = r"^[+-]?[0-9]+$"
 DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
