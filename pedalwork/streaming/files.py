@@ -7,8 +7,6 @@ so landed files must be immutable; a redelivery under a new name is a new file.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -57,23 +55,3 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> dict | None:
     if query.exception() is not None:
         raise query.exception()
     return query.lastProgress
-
-
-def idempotent_batch_writer(
-    write_batch: Callable[[DataFrame, int], None],
-) -> Callable[[DataFrame, int], None]:
-    """Wrap a micro-batch writer so the batch DataFrame is computed once per batch.
-
-    Writers that publish several outputs from one batch persist it for the duration of
-    the batch and release it afterwards. Each output is keyed by the batch id, so a batch
-    replayed after a failure replaces what its earlier attempt wrote.
-    """
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return run

@@ -22,7 +22,7 @@ from pedalwork.functions.time import (
 from pedalwork.operators.mapping import FieldRule, mapped_columns, mark_failures
 from pedalwork.plans.trips import station_year_statistics
 from pedalwork.sources.landing import is_data_file
-from pedalwork.streaming.files import drain, idempotent_batch_writer
+from pedalwork.streaming.files import drain
 
 HOT_STATION = "Harbor Ferry Terminal"
 
@@ -208,7 +208,8 @@ def route_dead_letters(
         _append_by_batch(good.select("file_name", *mapped_columns(good, rules)), batch_id, good_target)
         _append_by_batch(batch.filter(F.col("n_failed") > 0), batch_id, dead_letter_target)
 
-    writer = marked.writeStream.foreachBatch(idempotent_batch_writer(write))
+    # Each output re-reads the micro-batch's files; that is cheaper than caching the batch.
+    writer = marked.writeStream.foreachBatch(write)
     return drain(writer, checkpoint_of(dead_letter_target))
 
 
