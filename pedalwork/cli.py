@@ -24,6 +24,7 @@ from pedalwork.sources.landing import list_landing
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="pedalwork", description="Bike-trip curation and statistics jobs")
+    p.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
     sub = p.add_subparsers(dest="command", required=True)
 
     c = sub.add_parser("curate", help="curate raw trip files into Parquet")
@@ -53,7 +54,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"pedalwork-{args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"pedalwork-{args.command}")
+    spark = builder.config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate()
     source = args.curated if args.command == "stats" else args.raw
     configure_for_input(spark, input_bytes(spark, source))
     if args.command == "curate":
