@@ -117,3 +117,21 @@ def test_first_occurrence_with_rocksdb_state(spark, tmp_dir):
             spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
         else:
             spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+
+
+def test_ingest_replay_after_lost_commit_adds_nothing_twice(spark, tmp_dir):
+    landing, target = os.path.join(tmp_dir, "landing"), os.path.join(tmp_dir, "curated")
+    glob = os.path.join(landing, "*")
+    _deliver(spark, landing, "d1", [("a.csv", 2, _landed(1), "10", "2019-01-01 00:00:00", "1", "X")])
+    _deliver(spark, landing, "d2", [("b.csv", 2, _landed(2), "20", "2019-01-02 00:00:00", "2", "Y")])
+    jobs.ingest_typed(landing_stream(spark, glob, RAW_SCHEMA, max_files_per_trigger=1), RULES, target)
+    commits = os.path.join(jobs.checkpoint_of(target), "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    # Simulate a stop after the last batch's output was written but before it was
+    # committed: the test takes that batch's commit entry (and its checksum) away.
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    jobs.ingest_typed(landing_stream(spark, glob, RAW_SCHEMA, max_files_per_trigger=1), RULES, target)
+    got = sorted((r.file_name, r.tripduration) for r in spark.read.parquet(target).collect())
+    assert got == [("a.csv", 10), ("b.csv", 20)]
