@@ -107,7 +107,6 @@ def nearest_neighbours(points: DataFrame, k: int = 3, cell_deg: float | None = N
             .agg(F.count(F.lit(1)).alias("m"), F.max("d").alias("kth"), F.first(bound).alias("bound"))
             .filter(F.lit(covers_all) | ((F.col("m") >= want) & (F.col("kth") <= F.col("bound"))))
             .select("a_id")
-            .checkpoint()
         )
         found.append(top.join(proven, "a_id", "left_semi"))
         pending = pending.join(proven.withColumnRenamed("a_id", "id"), "id", "left_anti").checkpoint()
