@@ -21,8 +21,8 @@ WALL_CLOCK_FORMATS = (
 
 # ISO form with optional fraction (first two formats), and US form with optional seconds
 # (last two formats). Within each pair the forms are mutually exclusive.
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]{1,9}))?$"
-_US = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
+_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])(\.([0-9]{1,9}))?\z"
+_US = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})(:([0-5][0-9]))?\z"
 # A date prefix yyyy[-M[-d]] followed by nothing, a blank or 'T' and anything.
 _DATE_PREFIX = r"^([0-9]{4})(-([0-9]{1,2})(-([0-9]{1,2}))?)?([ T].*)?$"
 

@@ -184,6 +184,8 @@ def kmeans_fixed_point(points: DataFrame, k: int = 8, seed: int = 7, max_iter: i
         assigned = reassigned.drop("previous")
         if not moved and len(by_cluster) == len(means):
             break
+    else:
+        raise RuntimeError(f"clusters did not settle within {max_iter} rounds")
     table = points.sparkSession.createDataFrame(
         [(j, c[0], c[1]) for j, c in enumerate(centroids)], "cluster int, centroid_lat double, centroid_lon double"
     )

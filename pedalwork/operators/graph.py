@@ -80,6 +80,8 @@ def weighted_pagerank(
         ranks = step.drop("previous")
         if i % check_every == 0 and step.agg(F.sum(F.abs(F.col("rank") - F.col("previous")))).first()[0] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle within {max_iter} rounds")
     return ranks.join(nodes.select("node", "in_weight"), "node").select("node", "rank", "in_weight", "out_weight")
 
 
@@ -114,6 +116,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
         labels = step.drop("previous")
         if step.filter(F.col("label") != F.col("previous")).isEmpty():
             break
+    else:
+        raise RuntimeError(f"components did not settle within {max_iter} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "component_size")
 

@@ -64,8 +64,8 @@ def _typed(df: DataFrame, name: str | None, rule: FieldRule) -> Column:
     source = canonical_type(rule.source_type)
     if source == target:
         return as_source
-    if target == "string":
-        return as_source.cast("string")
+    if source == "string" or target == "string":
+        return convert_text(as_source.cast("string"), target)
     return as_source.try_cast(target)
 
 
@@ -106,7 +106,10 @@ def mark_failures(df: DataFrame, rules: list[FieldRule]) -> DataFrame:
                 "n_failed": F.lit(0),
             }
         )
-    checks = {f"__fails_{i}": fails_type(_quoted(name), r.target_type) for i, (r, name) in enumerate(present)}
+    checks = {
+        f"__fails_{i}": fails_type(_quoted(name), r.source_type) | fails_type(_quoted(name), r.target_type)
+        for i, (r, name) in enumerate(present)
+    }
     flagged = df.withColumns(checks)
     flags = F.array(*[F.col(c) for c in checks])
     first = F.array_position(flags, True)
@@ -119,25 +122,3 @@ def mark_failures(df: DataFrame, rules: list[FieldRule]) -> DataFrame:
             "n_failed": F.size(F.filter(flags, lambda x: x)).cast("int"),
         }
     ).drop(*checks)
-
-
-def first_failure(df: DataFrame, rules: list[FieldRule]) -> tuple[Column, Column, Column]:
-    """(failed_column, failed_value, n_failed) expressions for each row of raw text.
-
-    A value fails when it is non-NULL and does not convert to its rule's target type.
-    ``failed_column`` is the source name of the first failing rule, in rule order. For
-    whole frames prefer ``mark_failures``, which evaluates each check once.
-    """
-    failed_column = F.lit(None).cast("string")
-    failed_value = F.lit(None).cast("string")
-    n_failed = F.lit(0)
-    for r in reversed(rules):
-        name = source_column(df, r.source_name)
-        if name is None:
-            continue
-        c = _quoted(name)
-        fails = fails_type(c, r.target_type)
-        failed_column = F.when(fails, F.lit(r.source_name)).otherwise(failed_column)
-        failed_value = F.when(fails, c).otherwise(failed_value)
-        n_failed = n_failed + fails.cast("int")
-    return failed_column, failed_value, n_failed.cast("int")

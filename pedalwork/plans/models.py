@@ -51,12 +51,10 @@ def _fit(pipeline: Pipeline, train: DataFrame):
 
     Tree learners pass over their input several times (split candidates, binning, one
     pass per tree level), so the parsed features are persisted for the fit and released
-    afterwards. A training frame with fewer partitions than the cluster has cores (a few
-    large input files) is spread out first so every core takes part.
+    afterwards. Rows are dealt by their values into the session's shuffle partitions, so the
+    layout follows from the data and not from the input files or the cluster's cores.
     """
-    sc = train.sparkSession.sparkContext
-    if train.rdd.getNumPartitions() < sc.defaultParallelism:
-        train = train.repartition(sc.defaultParallelism)
+    train = train.repartition(int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")), *train.columns)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return pipeline.fit(train)
@@ -124,33 +122,33 @@ def daily_departures(curated: DataFrame) -> DataFrame:
     )
 
 
-def departure_forecast(curated: DataFrame, horizon: int = 7, weeks: int = 4) -> DataFrame:
+def departure_forecast(curated: DataFrame, horizon: int = 7, weekly_decay: float = 0.85) -> DataFrame:
     """Next ``horizon`` days of departures per station after the last day with trips.
 
-    Seasonal-naive: the mean departures on the same weekday over the last ``weeks``
-    weeks, days without trips counting as zero. Returns ``(station_id, day,
+    The weighted mean of departures on the same weekday over the station's whole history,
+    where each week counts ``weekly_decay`` times the week after it; days without trips
+    count as zero from the station's first day on. Returns ``(station_id, day,
     predicted_departures)``.
     """
     daily = daily_departures(curated)
     last = F.lit(daily.agg(F.max("day")).first()[0])
-    history_days = weeks * 7
-    stations = daily.select("start_station_id").distinct()
-    # Each station gets one row per day of the recent window, so days without trips are 0.
-    window = stations.select(
-        "start_station_id",
-        F.explode(F.sequence(F.date_sub(last, history_days - 1), last)).alias("day"),
+    # The latest day with the weekday of ``day``, and how many weeks before it ``day`` lies.
+    latest = F.date_sub(last, F.pmod(F.weekday(last) - F.weekday("day"), F.lit(7)))
+    weeks = F.floor(F.datediff(latest, "day") / 7)
+    decay = F.lit(weekly_decay)
+    sums = daily.groupBy("start_station_id", F.weekday("day").alias("wd")).agg(
+        F.sum(F.col("departures") * F.pow(decay, weeks)).alias("weighted")
     )
-    recent = window.join(daily, ["start_station_id", "day"], "left").select(
-        "start_station_id", F.weekday("day").alias("wd"), F.coalesce("departures", F.lit(0)).alias("n")
-    )
-    profile = recent.groupBy("start_station_id", "wd").agg(F.avg("n").alias("predicted_departures"))
-    future = stations.select(
-        "start_station_id", F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon))).alias("day")
+    first_days = daily.groupBy("start_station_id").agg(F.min("day").alias("first_day"))
+    future = first_days.select(
+        "start_station_id", "first_day", F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon))).alias("day")
     ).withColumn("wd", F.weekday("day"))
-    return future.join(profile, ["start_station_id", "wd"], "left").select(
+    n_weeks = F.floor(F.datediff(latest, "first_day") / 7) + 1
+    total = (1 - F.pow(decay, n_weeks)) / (1 - decay)  # of the weights of all weeks since the first day
+    return future.join(sums, ["start_station_id", "wd"], "left").select(
         F.col("start_station_id").alias("station_id"),
         "day",
-        F.coalesce("predicted_departures", F.lit(0.0)).alias("predicted_departures"),
+        F.when(n_weeks > 0, F.coalesce("weighted", F.lit(0.0)) / total).otherwise(F.lit(0.0)).alias("predicted_departures"),
     )
 
 

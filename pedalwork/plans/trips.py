@@ -19,6 +19,7 @@ from pedalwork.functions.geo import great_circle_km
 from pedalwork.functions.time import date_prefix_year
 from pedalwork.operators.aggregate import summarize
 from pedalwork.plans import reference_sql as rsql
+from pedalwork.plans.landed_csv import file_headers, read_csv_files, split_lines
 from pedalwork.operators.mapping import apply_mapping, load_mapping
 from pedalwork.operators.schema import drop_null_fields, resolve_choice
 from pedalwork.session import new_work_dir, read_table
@@ -149,7 +150,15 @@ def curate_trips_job(
     **read_options,
 ) -> str:
     """Register raw files as a catalog table, scan it by name, curate and overwrite
-    the curated Parquet target. Returns the target path."""
+    the curated Parquet target. Returns the target path.
+
+    CSV files are read by their own headers instead: files with renamed headers are read
+    like exact ones, and files with reordered or other headers are kept out."""
+    if raw_format == "csv":
+        rules = load_mapping(mappings, "trips")
+        lines = read_csv_files(spark, raw_path)
+        rows = split_lines(lines, file_headers(lines, rules), rules).filter("not rejected")
+        return write_curated(rows, mappings, target_path, "trips")
     name = register_table(spark, database, table, raw_path, raw_format, **read_options)
     return write_curated(scan_table(spark, name), mappings, target_path, "trips")
 

@@ -38,35 +38,32 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
 def write_parquet_pruned(df: DataFrame, path: str, mode: str = "overwrite") -> list[str]:
     """Write ``df`` as Parquet without the columns that are NULL in every row.
 
-    The non-NULL count of every column is observed while the data is written, so the
-    usual case (no empty column) reads the input once. Only when some column turns out
-    to be empty is the written data re-read (as narrow Parquet columns), staged without
-    that column in a folder made for it, and written back; the staging folder is removed
-    afterwards. Empty strings, zero and NaN are values; an input without rows keeps every
-    column. Returns the columns written. Struct columns are written as they are.
+    The data is written once to a new staging folder of this run, where the non-NULL count
+    of every column is observed, and from there to ``path`` without the empty columns. An
+    earlier output at ``path`` is replaced only then, so a run that fails or finds nothing
+    but NULLs leaves it as it was, and a stopped run never blocks the next. Empty strings,
+    zero and NaN are values; an input without rows keeps every column, and struct columns
+    are written as they are. Returns the columns written.
     """
     spark = df.sparkSession
     metrics = Observation("non_null_columns")
     observed = df.observe(
         metrics, F.count(F.lit(1)).alias("\u0000rows"), *[F.count(F.col(f"`{c}`")).alias(c) for c in df.columns]
     )
-    observed.write.mode(mode).parquet(path)
-    counts = metrics.get
-    if counts["\u0000rows"] == 0:
-        return list(df.columns)
-    empty = [
-        f.name for f in df.schema.fields
-        if counts[f.name] == 0 and not isinstance(f.dataType, T.StructType)
-    ]
-    if not empty:
-        return list(df.columns)
-    kept = [c for c in df.columns if c not in empty]
-    if not kept:
-        raise ValueError("every column is NULL in every row; nothing would remain")
-    staging = f"{path.rstrip('/')}.pruning"
-    spark.read.parquet(path).select(*kept).write.mode("errorifexists").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    _remove_own_folder(spark, staging)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    staging = f"{parent}/.staging-{name}-{uuid.uuid4().hex}" if parent else f".staging-{name}-{uuid.uuid4().hex}"
+    try:
+        observed.write.mode("errorifexists").parquet(staging)
+        counts = metrics.get
+        kept = [
+            f.name for f in df.schema.fields
+            if counts["\u0000rows"] == 0 or counts[f.name] > 0 or isinstance(f.dataType, T.StructType)
+        ]
+        if not kept:
+            raise ValueError("every column is NULL in every row; nothing would remain")
+        spark.read.schema(df.schema).parquet(staging).select(*[F.col(f"`{c}`") for c in kept]).write.mode(mode).parquet(path)
+    finally:
+        _remove_own_folder(spark, staging)
     return kept
 
 
@@ -102,8 +99,11 @@ def write_snapshot(df: DataFrame, root: str, run_time: datetime | None = None) -
     staging = f"{root.rstrip('/')}/.staging-{stamp}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(staging)
     _, staging_path = _fs(spark, staging)
-    if not fs.rename(staging_path, final_path):
-        _remove_own_folder(spark, staging)
+    # A rename moves the folder into a target that another writer published meanwhile.
+    _, nested = _fs(spark, f"{final}/{staging_path.getName()}")
+    if fs.exists(final_path) or not fs.rename(staging_path, final_path) or fs.exists(nested):
+        for own in (staging, str(nested.toString())):
+            _remove_own_folder(spark, own)
         raise FileExistsError(f"snapshot {final} already exists")
     return final
 

@@ -22,12 +22,15 @@ def register_table(
     """Create or replace an external table over files at ``path``; return its full name.
 
     The files are neither copied nor changed, and dropping the table later leaves them in
-    place. CSV tables match header names to the schema by name (``enforceSchema=false``),
+    place. A managed table of the same name is an error, because replacing it would delete
+    its data. CSV tables match header names to the schema by name (``enforceSchema=false``),
     so a file with reordered columns fails instead of being read by position.
     """
     db, tbl = catalog_name(database), catalog_name(table)
     full = f"`{db}`.`{tbl}`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    if spark.catalog.tableExists(f"{db}.{tbl}") and spark.catalog.getTable(f"{db}.{tbl}").tableType == "MANAGED":
+        raise ValueError(f"{full} is a managed table; registering files under its name would delete its data")
     spark.sql(f"DROP TABLE IF EXISTS {full}")
     if isinstance(schema, str):
         schema = spark.createDataFrame([], schema).schema

@@ -96,10 +96,14 @@ def hourly_starts(stream: DataFrame, target: str, hot_station: str = HOT_STATION
 
 
 def hourly_starts_watermarked(
-    stream: DataFrame, target: str, lateness: str = "2 hours", hot_station: str = HOT_STATION
+    stream: DataFrame, target: str, lateness: str = "120 days", hot_station: str = HOT_STATION
 ) -> dict | None:
     """Hourly trip starts with bounded state: an hour is final once the event-time
-    watermark passes its end plus the allowed lateness, and later trips are dropped."""
+    watermark passes its end plus the allowed lateness, and later trips are dropped.
+
+    Files cover a month and land days or weeks after it, so the lateness must span several
+    months for the counts not to depend on how many files a micro-batch reads. The last
+    progress report, which is returned, has the rows dropped as late."""
     t = stream.select(
         instant_of_wall_clock(parse_wall_clock(F.col("starttime"))).alias("event_time"), "start_station_name"
     ).filter(F.col("event_time").isNotNull())

@@ -11,7 +11,7 @@ from pedalwork.functions.geo import great_circle_km
 from pedalwork.functions.text import normalize_user_type, text_kind, text_to_bigint, text_to_double
 from pedalwork.functions.time import date_prefix_year, parse_wall_clock, year_with_us_fallback
 from pedalwork.operators.aggregate import preview, summarize
-from pedalwork.operators.mapping import FieldRule, apply_mapping, first_failure
+from pedalwork.operators.mapping import FieldRule, apply_mapping, mark_failures
 from pedalwork.operators.schema import describe_schema, drop_null_fields, resolve_choice
 
 
@@ -82,7 +82,7 @@ def test_apply_mapping_rules(spark):
     assert [r.as_double for r in out.collect()] == [12.0, 12.0, None, None]
     with pytest.raises(ValueError):
         apply_mapping(df, rules + [FieldRule("name", "string", "name", "string")])
-    failed = df.select(*first_failure(df, rules[:2])).collect()
+    failed = mark_failures(df, rules[:2]).select("failed_column", "failed_value", "n_failed").collect()
     assert [tuple(r) for r in failed] == [(None, None, 0), (None, None, 0), ("birth year", "12.5", 1), ("birth year", "NULL", 1)]
 
 
