@@ -2,6 +2,8 @@
 
     python -m pedalwork curate --raw PATH --mappings PATH --target PATH [--format csv]
     python -m pedalwork stats --curated PATH --snapshots ROOT
+    python -m pedalwork ingest --raw GLOB --mappings PATH --target PATH
+    python -m pedalwork load --snapshot PATH --table NAME
     python -m pedalwork daily --listing PATH --raw PATH --mappings PATH --curated PATH --snapshots ROOT
 
 ``--listing`` is a Parquet table of landed objects (file_path, size_bytes, modified_at);
@@ -16,10 +18,14 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from pedalwork.operators.mapping import load_mapping
 from pedalwork.plans.publishing import daily_run
 from pedalwork.plans.trips import curate_trips_job, station_year_stats_job
 from pedalwork.session import configure_for_input, input_bytes
+from pedalwork.sinks import load_table
 from pedalwork.sources.landing import list_landing
+from pedalwork.streaming.files import landing_stream
+from pedalwork.streaming.jobs import ingest_typed
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -37,6 +43,15 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--curated", required=True)
     s.add_argument("--snapshots", required=True, help="snapshot root; a yyyy-MM-dd-HH-mm folder is added")
 
+    i = sub.add_parser("ingest", help="type files that landed since the last run and append them")
+    i.add_argument("--raw", required=True, help="landing folder or glob of Parquet files")
+    i.add_argument("--mappings", required=True, help="Parquet table of field mappings")
+    i.add_argument("--target", required=True, help="curated Parquet folder; what was read is kept beside it")
+
+    w = sub.add_parser("load", help="append a published snapshot to a warehouse table")
+    w.add_argument("--snapshot", required=True, help="snapshot folder")
+    w.add_argument("--table", required=True)
+
     d = sub.add_parser("daily", help="manifest, discovery, registration, curation and statistics")
     src = d.add_mutually_exclusive_group(required=True)
     src.add_argument("--listing", help="Parquet table of landed objects")
@@ -56,13 +71,21 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     builder = SparkSession.builder.appName(f"pedalwork-{args.command}")
     spark = builder.config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate()
-    source = args.curated if args.command == "stats" else args.raw
-    configure_for_input(spark, input_bytes(spark, source))
+    if args.command == "ingest":  # its shuffles and batches don't follow the whole folder's size
+        schema = spark.read.parquet(args.raw).schema
+        ingest_typed(landing_stream(spark, args.raw, schema), load_mapping(spark.read.parquet(args.mappings), "trips"), args.target)
+        print(args.target)
+        return 0
+    source = {"stats": "curated", "load": "snapshot"}.get(args.command, "raw")
+    configure_for_input(spark, input_bytes(spark, getattr(args, source)))
     if args.command == "curate":
         mappings = spark.read.parquet(args.mappings)
         print(curate_trips_job(spark, args.raw, mappings, args.target, raw_format=args.format))
     elif args.command == "stats":
         print(station_year_stats_job(spark, args.curated, args.snapshots))
+    elif args.command == "load":
+        load_table(spark, args.snapshot, args.table)
+        print(args.table)
     else:
         if args.listing:
             listing, prefix = spark.read.parquet(args.listing), args.prefix

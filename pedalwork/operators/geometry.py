@@ -51,7 +51,7 @@ def _block_bound_km(lat: Column, lon: Column, cx: Column, cy: Column, g: float)
     return F.least(to_parallel, to_meridian)
 
 
-def nearest_neighbours(points: DataFrame, k: int = 3, cell_deg: float | None = None, max_rounds: int = 40) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int = 3, cell_deg: float | None = None) -> DataFrame:
     """Exact ``k`` nearest other points by great-circle distance, ties to the smaller id.
 
     ``points`` has ``(id, lat, lon)``. The first grid is sized from the spread of the
@@ -80,7 +80,7 @@ def nearest_neighbours(points: DataFrame, k: int = 3, cell_deg: float | None = N
     bulk = max(extent[5][1] - extent[5][0], extent[6][1] - extent[6][0]) if extent[5] else 0.0
     g = cell_deg or max(1e-4, bulk * math.sqrt(2.0 * max(k, 1) / (9.0 * extent[4])))
     offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    for _ in range(max_rounds):
+    while True:
         covers_all = g >= span
         cell_x = F.floor(F.col("lat") / g).cast("long")
         cell_y = F.floor(F.col("lon") / g).cast("long")
@@ -144,18 +144,15 @@ def kmeans_fixed_point(points: DataFrame, k: int = 8, seed: int = 7, max_iter: i
     nearest-centroid assignment (squared distance in degrees, ties to the lower cluster
     number) and centroid means until nothing moves, so every cluster is non-empty and
     every point sits in a cluster whose centroid is nearest. The k centroids are the only
-    values held on the driver. Returns ``(id, cluster, centroid_lat, centroid_lon, lat, lon)``.
+    values held on the driver. With fewer points than ``k``, each is a cluster of its own.
+    Returns ``(id, cluster, centroid_lat, centroid_lon, lat, lon)``.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     pts = points.select("id", "lat", "lon").checkpoint()
-    distinct_positions = pts.select("lat", "lon").distinct().count()
-    k = min(k, distinct_positions)
-    if k == 0:
-        return points.sparkSession.createDataFrame(
-            [], "id long, cluster int, centroid_lat double, centroid_lon double, lat double, lon double"
-        )
+    if pts.select("lat", "lon").distinct().limit(k + 1).count() <= k:
+        return _cluster_per_position(pts, k)
     vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(pts)
     model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features").fit(vec)
     centroids = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
@@ -194,6 +191,28 @@ def kmeans_fixed_point(points: DataFrame, k: int = 8, seed: int = 7, max_iter: i
     )
 
 
+def _cluster_per_position(points: DataFrame, k: int) -> DataFrame:
+    """At most ``k`` clusters over at most ``k`` distinct positions: one for each position,
+    and further ones for single points that share a position, while there are any."""
+    copy = F.row_number().over(Window.partitionBy("lat", "lon").orderBy("id"))
+    ranked = points.withColumn("copy", copy)
+    seeds = ranked.orderBy("copy", "lat", "lon").limit(k)  # every position's first point is among them
+    numbered = seeds.withColumn("cluster", F.row_number().over(Window.orderBy("copy", "lat", "lon")) - 1)
+    numbered = numbered.select(
+        F.col("lat").alias("centroid_lat"), F.col("lon").alias("centroid_lon"), F.col("copy").alias("seed"), "cluster"
+    ).checkpoint()
+    own = ranked.join(
+        F.broadcast(numbered),
+        (F.col("lat") == F.col("centroid_lat")) & (F.col("lon") == F.col("centroid_lon"))
+        & ((F.col("copy") == F.col("seed")) | (F.col("seed") == 1)),
+    )
+    # A point that is a seed itself stays in its own cluster, which has the larger number.
+    best = F.max(F.struct("seed", "cluster", "centroid_lat", "centroid_lon")).alias("best")
+    return own.groupBy("id", "lat", "lon").agg(best).select(
+        "id", "best.cluster", "best.centroid_lat", "best.centroid_lon", "lat", "lon"
+    )
+
+
 def _distance_to(df: DataFrame, centroids: dict) -> Column:
     expr = F.lit(None).cast("double")
     for j, (a, b) in centroids.items():

@@ -122,41 +122,44 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "component_size")
 
 
-def label_propagation(edges: DataFrame, max_iter: int = 20) -> DataFrame:
-    """Communities by weighted label propagation over ``(src, dst, weight)`` edges.
+def modularity_communities(edges: DataFrame) -> DataFrame:
+    """Communities whose nodes share more ``(src, dst, weight)`` edges than their sizes suggest.
 
-    Edges are read as undirected (weights of both directions added; self loops ignored).
-    Every round, each node adopts the label carrying the most weight among its
-    neighbours, ties to the smallest label; labels start as node ids. Rounds stop when no
-    label changes or after ``max_iter``. Returns ``(node, community, community_size)``.
+    Edges are read as undirected; self loops are ignored. Every node begins as a community.
+    Each round, a community picks the partner with which merging raises modularity most for
+    their sizes, and pairs that pick each other merge. The rounds end when no merge would
+    raise modularity, so the result is never worse than one community of all nodes. Every
+    round merges at least one pair. Returns ``(node, community, community_size)``; a
+    community is named by its smallest node.
     """
     shared_dir(edges.sparkSession)
-    sym = (
-        edges.select("src", "dst", "weight")
-        .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
-        .filter(F.col("src") != F.col("dst"))
-        .groupBy("src", "dst")
-        .agg(F.sum("weight").alias("w"))
-        .checkpoint()
-    )
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
+    both = edges.select("src", "dst", "weight").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
+    # Once communities merge, their rows from a community to itself hold the weight inside.
+    links = both.filter("src != dst").groupBy("src", "dst").agg(F.sum("weight").alias("w")).checkpoint()
+    nodes = both.select(F.col("src").alias("node")).filter("node is not null").distinct()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_iter):
-        votes = (
-            sym.join(labels.select(F.col("node").alias("src"), "label"), "src")
-            .groupBy(F.col("dst").alias("node"), "label")
-            .agg(F.sum("w").alias("w"))
-        )
-        best = votes.groupBy("node").agg(
-            F.min_by("label", F.struct((-F.col("w")).alias("w"), F.col("label").alias("l"))).alias("best")
-        )
-        step = (
-            labels.join(best, "node", "left")
-            .select("node", F.coalesce("best", "label").alias("label"), F.col("label").alias("previous"))
-            .checkpoint()
+    total = float(links.agg(F.sum("w")).first()[0] or 0)
+    while True:
+        sizes = links.groupBy("src").agg(F.sum("w").cast("double").alias("size"))
+        expected = F.col("a.size") * F.col("b.size")
+        gain = F.col("w") / total - expected / total**2
+        picks = (
+            links.filter("src != dst")
+            .join(sizes.alias("a"), "src")
+            .join(sizes.withColumnRenamed("src", "dst").alias("b"), "dst")
+            .filter(gain > 1e-12)
+            .groupBy("src")
+            .agg(F.max(F.struct((gain / F.sqrt(expected)).alias("score"), F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high"))).alias("pick"))
         )
-        labels = step.drop("previous")
-        if step.filter(F.col("label") != F.col("previous")).isEmpty():
+        merges = picks.groupBy("pick.low", "pick.high").count().filter("count = 2").select("low", "high").checkpoint()
+        if merges.isEmpty():
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("community"), "community_size")
+
+        def merged(rows: DataFrame, column: str) -> DataFrame:
+            joined = rows.join(merges, F.col(column) == F.col("high"), "left")
+            return joined.withColumn(column, F.coalesce("low", column)).drop("low", "high")
+
+        links = merged(merged(links, "src"), "dst").groupBy("src", "dst").agg(F.sum("w").alias("w")).checkpoint()
+        labels = merged(labels, "label").checkpoint()
+    counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
+    return labels.join(counts, "label").select("node", F.col("label").alias("community"), "community_size")

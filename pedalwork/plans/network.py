@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalwork.operators.graph import connected_components, label_propagation, weighted_pagerank
+from pedalwork.operators.graph import connected_components, modularity_communities, weighted_pagerank
 from pedalwork.plans.trips import CURATED_SCHEMA
 from pedalwork.session import read_table
 
@@ -45,9 +45,9 @@ def station_components(curated: DataFrame) -> DataFrame:
 
 
 def station_communities(curated: DataFrame) -> DataFrame:
-    """Communities of stations that exchange many trips (weighted label propagation),
-    a starting point for service zones."""
-    comms = label_propagation(trip_edges(curated))
+    """Communities of stations that exchange more trips than their sizes suggest, a starting
+    point for service zones."""
+    comms = modularity_communities(trip_edges(curated))
     return comms.select(
         F.col("node").alias("station_id"), F.col("community").alias("community_id"),
         F.col("community_size").cast("bigint"),

@@ -9,6 +9,8 @@ recognised and skipped. A version becomes current only when both parts are writt
 
 from __future__ import annotations
 
+from datetime import date, datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,22 +93,27 @@ class StationYearStatsTable:
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.spark.read.schema(LOG_SCHEMA).parquet(f"{_version_path(self.root, v)}/log")
 
-    def merge(self, rows: DataFrame) -> int | None:
-        """Merge typed trip rows carrying a ``delivery`` column; return the new version.
+    def merge(self, rows: DataFrame, today: date | None = None) -> int | None:
+        """Merge the closed deliveries among typed trip rows; return the current version.
 
-        Deliveries already in the log are left out, so merging them again changes
-        nothing. The log of merged deliveries is bounded by the number of deliveries and
-        is broadcast to filter the input.
+        ``rows`` carry a ``delivery`` column with the UTC date on which they landed. More
+        files may land on ``today`` (by default the present day in UTC), so deliveries from
+        then on wait for a later merge. Deliveries in the log are left out: only their dates
+        are read, no trips, and merging them again changes nothing.
         """
+        today = today or datetime.now(timezone.utc).date()
         done = self.merged_deliveries()
-        fresh = rows.join(F.broadcast(done), "delivery", "left_anti")
+        closed = rows.filter(F.col("delivery") < F.lit(today.isoformat()))
+        new = closed.select("delivery").distinct().join(done, "delivery", "left_anti")
+        days = sorted(row.delivery for row in new.collect())  # one date per day
+        if not days:
+            return self.current_version()
         # The new rows are read once: their partials (one row per delivery, station and
         # year) are materialised, and everything else works from them.
         shared_dir(self.spark)
+        new_deliveries = self.spark.createDataFrame([(day,) for day in days], LOG_SCHEMA)
+        fresh = closed.filter(F.col("delivery") >= F.lit(days[0])).join(F.broadcast(new_deliveries), "delivery", "left_semi")
         per_delivery = delivery_partials(fresh).checkpoint()
-        new_deliveries = per_delivery.select("delivery").distinct()
-        if new_deliveries.isEmpty():
-            return self.current_version()
         partials = per_delivery.drop("delivery")
         merged = (
             self.read()
@@ -161,14 +168,14 @@ def typed_deliveries(raw: DataFrame, mappings: DataFrame) -> DataFrame:
 def run_station_year_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the table over the landed deliveries and read it.
 
-    The earliest delivery is merged first, then all deliveries (the earliest is skipped
-    as already merged), then all deliveries again (a no-op), which leaves the table equal
-    to one batch over every row.
+    The earliest delivery is merged as on the day after it landed, then those that followed,
+    then all again (a no-op), which leaves the table equal to one batch over every row.
     """
     rows = typed_deliveries(read_table(spark, data_dir, "trip_landing"), read_table(spark, data_dir, "field_mappings"))
     table = StationYearStatsTable(spark, f"{new_work_dir(spark, 'station_year_stats_upsert')}/table")
     earliest = rows.agg(F.min("delivery")).first()[0]
-    table.merge(rows.filter(F.col("delivery") == F.lit(earliest)))
+    if earliest:
+        table.merge(rows, today=date.fromisoformat(earliest) + timedelta(days=1))
     table.merge(rows)
     table.merge(rows)
     return table.read().select(*TABLE_COLUMNS)

@@ -23,6 +23,19 @@ def test_cli_daily_then_stats(spark, small_dir, tmp_dir, capsys):
         f"{small_dir}/trip_landing.parquet").count()
 
 
+def test_cli_ingest_reads_new_files_only_and_load_appends(spark, small_dir, tmp_dir):
+    landing, target, table = f"{tmp_dir}/landing", f"{tmp_dir}/curated", "loaded_by_command"
+    rows = spark.read.parquet(f"{small_dir}/trip_landing.parquet")
+    args = ["ingest", "--raw", landing, "--mappings", f"{small_dir}/field_mappings.parquet", "--target", target]
+    for delivery in (1, 2):
+        rows.limit(50).write.mode("append").parquet(landing)
+        assert cli.main(args) == 0 and cli.main(args) == 0
+        assert spark.read.parquet(target).count() == 50 * delivery
+    for load in (1, 2):
+        assert cli.main(["load", "--snapshot", target, "--table", table]) == 0
+        assert spark.table(table).count() == 100 * load
+
+
 def test_cli_daily_on_empty_landing_folder(spark, small_dir, tmp_dir, capsys):
     os.makedirs(os.path.join(tmp_dir, "landing"))
     args = [

@@ -86,3 +86,18 @@ def test_position_spread_equals_all_pairs(spark):
         want = max((hav(a, b) for a in pts for b in pts), default=0.0)
         assert got[sid][0] == len(pts)
         assert got[sid][1] == pytest.approx(want, rel=1e-9, abs=1e-9)
+
+
+def test_clusters_of_few_stations(spark):
+    from pedalwork.operators.geometry import kmeans_fixed_point
+
+    def clusters(points, k=4):
+        rows = kmeans_fixed_point(spark.createDataFrame(points, "id long, lat double, lon double"), k).collect()
+        assert len(rows) == len(points)
+        assert all((r.lat, r.lon) == (r.centroid_lat, r.centroid_lon) for r in rows)
+        return sorted({r.cluster for r in rows})
+
+    assert clusters([]) == []
+    assert clusters([(1, 1.0, 1.0), (2, 2.0, 2.0)]) == [0, 1]
+    # Six stations at two positions still give four clusters.
+    assert clusters([(i, float(i % 2), 0.0) for i in range(6)]) == [0, 1, 2, 3]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from pedalwork.operators.graph import modularity_communities
 from pedalwork.plans import network
 from tests.oracle import duckdb_result
 
@@ -76,3 +77,30 @@ def test_communities_cover_every_station(spark, mid_dir):
         sizes[r.community_id] = sizes.get(r.community_id, 0) + 1
     assert all(sizes[r.community_id] == r.community_size for r in got)
     assert ids == {u for u, _, _ in _edges(mid_dir)} | {v for _, v, _ in _edges(mid_dir)}
+
+
+def test_planted_communities_are_found_whole(spark):
+    import random
+
+    rng = random.Random(3)  # four made-up groups of ten stations with uneven traffic
+    busy = [rng.choice([1, 2, 8]) for _ in range(40)]
+    edges = [
+        (a, b, rng.randint(20, 40) * busy[a] * busy[b] if a // 10 == b // 10 else rng.randint(1, 5) * busy[a] * busy[b])
+        for a in range(40) for b in range(40)
+    ]
+    found = modularity_communities(spark.createDataFrame(edges, "src long, dst long, weight long")).collect()
+    assert {r.node: r.community for r in found} == {n: n // 10 * 10 for n in range(40)}
+    assert {r.community_size for r in found} == {10}
+    assert modularity_communities(spark.createDataFrame([], "src long, dst long, weight long")).count() == 0
+
+
+def test_communities_beat_a_single_one(spark, mid_dir):
+    label = {r.station_id: r.community_id for r in network.run_station_communities(spark, mid_dir).collect()}
+    edges = [(u, v, w) for u, v, w in _edges(mid_dir) if u != v]
+    total, inside, size = sum(w for _, _, w in edges), 0, {}
+    for u, v, w in edges:
+        inside += w * (label[u] == label[v])
+        for node in (u, v):
+            size[label[node]] = size.get(label[node], 0) + w
+    assert len(size) > 1
+    assert inside / total - sum((s / (2 * total)) ** 2 for s in size.values()) > 0.01

@@ -50,6 +50,20 @@ def test_upsert_skips_merged_deliveries(spark, small_dir, tmp_dir):
     assert sorted(map(tuple, table.read().collect()), key=str) == before
 
 
+def test_upsert_waits_for_the_end_of_a_day(spark, small_dir, tmp_dir):
+    from datetime import date
+
+    from pyspark.sql import functions as F
+
+    rows = stats_table.typed_deliveries(
+        spark.read.parquet(f"{small_dir}/trip_landing.parquet"), spark.read.parquet(f"{small_dir}/field_mappings.parquet")
+    ).withColumn("delivery", F.lit("2021-05-04"))
+    table = stats_table.StationYearStatsTable(spark, f"{tmp_dir}/table")
+    assert table.merge(rows.limit(10), today=date(2021, 5, 4)) is None
+    table.merge(rows, today=date(2021, 5, 5))  # with the files that landed later that day
+    assert table.read().groupBy().sum("n_trips").first()[0] == rows.count()
+
+
 def test_daily_run_writes_nothing_without_data_files(spark, small_dir, tmp_dir):
     listing = spark.createDataFrame(
         [("landing/trips/201901/_SUCCESS", 0, None), ("landing/trips/201901/", 0, None)],
