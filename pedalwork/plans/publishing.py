@@ -18,6 +18,7 @@ from pedalwork.plans.trips import (
     STATS_KEYS,
     STATS_SCHEMA,
     read_curated,
+    read_trip_csv,
     station_year_statistics,
     write_curated,
 )
@@ -62,12 +63,15 @@ def daily_run(
     Nothing is written when the manifest lists no data file. The schema report (one row
     per raw column with its discovered type and counts) is written to
     ``schema_report_path`` when given. The curated target is overwritten, so a rerun on
-    the same input gives an equal snapshot without repeating curated rows.
+    the same input gives an equal snapshot without repeating curated rows. CSV files are
+    read by their own headers, other formats through the catalog table.
     """
     if not may_proceed(landing_manifest(listing, prefix, suffix)):
         return DailyRunResult(proceeded=False)
-    name = register_table(spark, database, table, raw_path, raw_format)
-    raw = scan_table(spark, name)
+    if raw_format == "csv":
+        raw = read_trip_csv(spark, raw_path, mappings)
+    else:
+        raw = scan_table(spark, register_table(spark, database, table, raw_path, raw_format))
     columns = [c for c in raw.columns if c not in ("file_name", "line_number", "landed_at")]
     # Schema discovery is observed during the curation write: one pass over the raw rows.
     census = Observation("raw_schema")

@@ -475,15 +475,20 @@ def approx_duration_percentiles(curated: DataFrame, quantiles=(0.5, 0.9, 0.99))
     return ranked.groupBy(*keys).agg(F.first("n").cast("bigint").alias("n"), *picks)
 
 
-def approx_distinct_bikes(curated: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Trips and approximate distinct bikes (HyperLogLog++) per start station and month."""
+def approx_distinct_bikes(curated: DataFrame) -> DataFrame:
+    """Trips and distinct bikes per start station and month.
+
+    Counted exactly over one row per station, month and bike: a station sees few bikes in a
+    month, so these rows are smaller than sketches of them would be.
+    """
     t = with_start(curated).filter(
         F.col("start_station_id").isNotNull() & F.col("bikeid").isNotNull() & F.col("start_ts").isNotNull()
     )
-    return t.groupBy("start_station_id", F.trunc(F.to_date("start_ts"), "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("n_trips"),
-        F.approx_count_distinct("bikeid", rsd).cast("bigint").alias("approx_bikes"),
+    keys = ["start_station_id", "month"]
+    bikes = t.groupBy("start_station_id", F.trunc(F.to_date("start_ts"), "month").alias("month"), "bikeid").agg(
+        F.count(F.lit(1)).alias("n")
     )
+    return bikes.groupBy(*keys).agg(F.sum("n").alias("n_trips"), F.count(F.lit(1)).alias("approx_bikes"))
 
 
 # ---------------------------------------------------------------------------------------

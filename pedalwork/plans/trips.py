@@ -139,6 +139,18 @@ def write_curated(raw: DataFrame, mappings: DataFrame, target_path: str, mapping
     return target_path
 
 
+def read_trip_csv(spark: SparkSession, raw_path: str, mappings: DataFrame) -> DataFrame:
+    """Raw trip rows of CSV files, each read by its own header.
+
+    Files with renamed headers are read like exact ones; files with reordered or other
+    headers and lines that can't be split are kept out.
+    """
+    rules = load_mapping(mappings, "trips")
+    lines = read_csv_files(spark, raw_path)
+    rows = split_lines(lines, file_headers(lines, rules), rules).filter("not rejected").drop("rejected", "line_text")
+    return rows.toDF(*[name.replace(" ", "_") for name in rows.columns])
+
+
 def curate_trips_job(
     spark: SparkSession,
     raw_path: str,
@@ -152,13 +164,9 @@ def curate_trips_job(
     """Register raw files as a catalog table, scan it by name, curate and overwrite
     the curated Parquet target. Returns the target path.
 
-    CSV files are read by their own headers instead: files with renamed headers are read
-    like exact ones, and files with reordered or other headers are kept out."""
+    CSV files are read by their own headers instead (see ``read_trip_csv``)."""
     if raw_format == "csv":
-        rules = load_mapping(mappings, "trips")
-        lines = read_csv_files(spark, raw_path)
-        rows = split_lines(lines, file_headers(lines, rules), rules).filter("not rejected")
-        return write_curated(rows, mappings, target_path, "trips")
+        return write_curated(read_trip_csv(spark, raw_path, mappings), mappings, target_path, "trips")
     name = register_table(spark, database, table, raw_path, raw_format, **read_options)
     return write_curated(scan_table(spark, name), mappings, target_path, "trips")
 

@@ -7,19 +7,29 @@ so landed files must be immutable; a redelivery under a new name is a new file.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-# State store for operators whose state grows with the data (de-duplication, sessions):
-# RocksDB keeps it on local disk and in the checkpoint instead of executor heap.
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on local disk, snapshotted to the checkpoint)
-    instead of executor heap. Call before starting queries whose state grows with the
-    data, such as first-occurrence de-duplication or sessions without a watermark."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, on local disk and in the checkpoint,
+    instead of executor heap. The session's own setting returns afterwards."""
+    before = spark.conf.get(PROVIDER, None)
+    spark.conf.set(PROVIDER, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(PROVIDER)
+        else:
+            spark.conf.set(PROVIDER, before)
 
 
 def landing_stream(
@@ -44,13 +54,18 @@ def landing_stream(
     return reader.load(path)
 
 
-def drain(writer: DataStreamWriter, checkpoint: str) -> dict | None:
+def drain(writer: DataStreamWriter, checkpoint: str, growing_state: bool = False) -> dict | None:
     """Run a stream until every available file is processed, then stop.
 
+    ``growing_state`` is for queries whose state grows with the data, such as
+    de-duplication and sessions: it is kept in RocksDB. A checkpoint keeps the kind of state
+    it began with.
+
     Returns the last progress report. The checkpoint records offsets and commits, so a
     run that is stopped part-way resumes at the first uncommitted micro-batch.
     """
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    with rocksdb_state(SparkSession.active()) if growing_state else nullcontext():
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -9,7 +9,7 @@ output by micro-batch id, so a replayed batch replaces its earlier attempt.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalwork.functions.text import text_to_bigint
@@ -144,28 +144,52 @@ def landing_monitor(listing_stream: DataFrame, target: str) -> dict | None:
     return drain(writer, checkpoint_of(target))
 
 
-# A start at most this long after the previous start continues the session: a session
-# window merges with the next event when the event is not later than the window's end.
-SESSION_GAP = "30 minutes"
+SESSION_GAP = "INTERVAL 30 MINUTES"
+SESSION_SLOT = "30 minutes"  # starts inside one slot always belong to one session
 
 
 def bike_sessions(stream: DataFrame, target: str) -> dict | None:
-    """Usage sessions per bike: trip starts separated by at most thirty minutes."""
+    """Keep what usage sessions are made of: per bike and half hour, the first and last trip
+    start and the number of trips.
+
+    The counts live in the query's checkpointed state, and each micro-batch writes only the
+    half hours it changed. ``read_bike_sessions`` joins them to sessions.
+    """
     t = stream.select(
         text_to_bigint(F.col("bikeid")).alias("bikeid"),
         parse_wall_clock(F.col("starttime")).alias("start_ts"),
     ).filter(F.col("bikeid").isNotNull() & F.col("start_ts").isNotNull())
-    agg = t.groupBy("bikeid", F.session_window("start_ts", SESSION_GAP).alias("s")).agg(
-        F.max("start_ts").alias("last_start"), F.count(F.lit(1)).alias("n_trips")
+    slots = t.groupBy("bikeid", F.window("start_ts", SESSION_SLOT).alias("w")).agg(
+        F.min("start_ts").alias("first_start"), F.max("start_ts").alias("last_start"), F.count(F.lit(1)).alias("n_trips")
     )
-    out = agg.select(
-        "bikeid",
-        F.col("s.start").alias("session_start"),
-        (F.col("last_start") + F.expr("INTERVAL 30 MINUTES")).alias("session_end"),
-        "n_trips",
+    changed = slots.select("bikeid", F.col("w.start").alias("slot"), "first_start", "last_start", "n_trips")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _append_by_batch(batch, batch_id, target)
+
+    return drain(changed.writeStream.outputMode("update").foreachBatch(write), checkpoint_of(target), growing_state=True)
+
+
+def read_bike_sessions(spark: SparkSession, target: str) -> DataFrame:
+    """Usage sessions per bike: trip starts separated by at most thirty minutes.
+
+    A bike has at most 48 half hours a day, however many trips it makes, so the window over
+    one bike stays small.
+    """
+    # A half hour only ever grows, so its latest state is the widest one.
+    slots = read_batches(spark, target).groupBy("bikeid", "slot").agg(
+        F.min("first_start").alias("first_start"), F.max("last_start").alias("last_start"), F.max("n_trips").alias("n_trips")
     )
-    writer = out.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(target))
-    return drain(writer, checkpoint_of(target))
+    in_order = Window.partitionBy("bikeid").orderBy("slot")
+    apart = F.col("first_start") > F.lag("last_start").over(in_order) + F.expr(SESSION_GAP)
+    numbered = slots.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn(
+        "session", F.sum("apart").over(in_order)
+    )
+    return numbered.groupBy("bikeid", "session").agg(
+        F.min("first_start").alias("session_start"),
+        (F.max("last_start") + F.expr(SESSION_GAP)).alias("session_end"),
+        F.sum("n_trips").alias("n_trips"),
+    ).drop("session")
 
 
 # ---------------------------------------------------------------------------------------
@@ -180,8 +204,8 @@ def first_occurrences(stream: DataFrame, trip_columns: list[str], target: str) -
     latest micro-batch that saw it. In update mode each micro-batch reports only the
     trips it touched; those whose first and latest batch are this one are new, and their
     earliest copy is appended (one folder per micro-batch, so a replayed batch replaces
-    its earlier attempt). The state grows with the number of distinct trips, so large
-    deployments should use the RocksDB state store (``ROCKSDB_PROVIDER``).
+    its earlier attempt). The state grows with the number of distinct trips and is kept in
+    RocksDB.
     """
     key = F.struct("landed_at", "file_name", "line_number")
     # In a stream, current_timestamp() is the micro-batch's own (replay-stable) time.
@@ -197,7 +221,7 @@ def first_occurrences(stream: DataFrame, trip_columns: list[str], target: str) -
         _append_by_batch(fresh.select(*trip_columns, "k.*"), batch_id, target)
 
     writer = seen.writeStream.outputMode("update").foreachBatch(write)
-    return drain(writer, checkpoint_of(target))
+    return drain(writer, checkpoint_of(target), growing_state=True)
 
 
 def route_dead_letters(

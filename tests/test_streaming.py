@@ -8,7 +8,7 @@ import os
 
 from pedalwork.operators.mapping import FieldRule
 from pedalwork.streaming import jobs
-from pedalwork.streaming.files import landing_stream
+from pedalwork.streaming.files import PROVIDER, ROCKSDB_PROVIDER, landing_stream, rocksdb_state
 
 RAW_SCHEMA = (
     "file_name string, line_number bigint, landed_at timestamp, tripduration string, starttime string, "
@@ -71,13 +71,27 @@ def test_sessions_continue_at_exactly_thirty_minutes(spark, tmp_dir):
     ]
     _deliver(spark, landing, "d1", rows)
     jobs.bike_sessions(landing_stream(spark, glob, RAW_SCHEMA), target)
-    got = sorted((r.session_start, r.session_end, r.n_trips) for r in spark.read.parquet(target).collect())
+    got = sorted((r.session_start, r.session_end, r.n_trips) for r in jobs.read_bike_sessions(spark, target).collect())
     assert got == [
         (dt.datetime(2019, 1, 1, 8, 0), dt.datetime(2019, 1, 1, 9, 0), 2),
         (dt.datetime(2019, 1, 1, 9, 0, 0, 1), dt.datetime(2019, 1, 1, 9, 30, 0, 1), 1),
     ]
 
 
+def test_a_later_trip_joins_sessions_and_rewrites_no_other_bike(spark, tmp_dir):
+    landing, target = os.path.join(tmp_dir, "landing"), os.path.join(tmp_dir, "sessions")
+    glob = os.path.join(landing, "*")
+    starts = [("5", "08:00:00"), ("5", "08:50:00"), ("6", "08:00:00")]
+    _deliver(spark, landing, "d1", [("f", i, _landed(1), "1", f"2019-01-01 {t}", bike, "X") for i, (bike, t) in enumerate(starts)])
+    jobs.bike_sessions(landing_stream(spark, glob, RAW_SCHEMA), target)
+    assert jobs.read_bike_sessions(spark, target).count() == 3
+    _deliver(spark, landing, "d2", [("g", 1, _landed(2), "1", "2019-01-01 08:25:00", "5", "X")])
+    jobs.bike_sessions(landing_stream(spark, glob, RAW_SCHEMA), target)
+    got = {(r.bikeid, r.session_start.hour, r.session_end.minute, r.n_trips) for r in jobs.read_bike_sessions(spark, target).collect()}
+    assert got == {(5, 8, 20, 3), (6, 8, 30, 1)}
+    assert {r.bikeid for r in spark.read.parquet(target).filter("batch_id = 1").collect()} == {5}
+
+
 def test_dead_letters_and_good_rows_partition_the_input(spark, tmp_dir):
     landing = os.path.join(tmp_dir, "landing")
     good, dead = os.path.join(tmp_dir, "good"), os.path.join(tmp_dir, "dead")
@@ -96,27 +110,11 @@ def test_dead_letters_and_good_rows_partition_the_input(spark, tmp_dir):
     assert [tuple(r) for r in ok] == [("f", 60, 5)]
 
 
-def test_first_occurrence_with_rocksdb_state(spark, tmp_dir):
-    from pedalwork.streaming.files import use_rocksdb_state
-
-    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
-    use_rocksdb_state(spark)
-    try:
-        landing, target = os.path.join(tmp_dir, "landing"), os.path.join(tmp_dir, "passed")
-        glob = os.path.join(landing, "*")
-        cols = ["tripduration", "starttime", "bikeid", "start_station_name"]
-        trip = ("60", "2019-01-01 00:00:00", "1", "X")
-        _deliver(spark, landing, "d1", [("a", 3, _landed(1), *trip), ("a", 1, _landed(1), *trip)])
-        jobs.first_occurrences(landing_stream(spark, glob, RAW_SCHEMA), cols, target)
-        _deliver(spark, landing, "d2", [("b", 1, _landed(2), *trip)])
-        jobs.first_occurrences(landing_stream(spark, glob, RAW_SCHEMA), cols, target)
-        got = [(r.file_name, r.line_number) for r in jobs.read_batches(spark, target).collect()]
-        assert got == [("a", 1)]
-    finally:
-        if before is None:
-            spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
-        else:
-            spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+def test_growing_state_leaves_the_session_setting_alone(spark):
+    before = spark.conf.get(PROVIDER, None)
+    with rocksdb_state(spark):
+        assert spark.conf.get(PROVIDER) == ROCKSDB_PROVIDER
+    assert spark.conf.get(PROVIDER, None) == before
 
 
 def test_ingest_replay_after_lost_commit_adds_nothing_twice(spark, tmp_dir):
