@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from pedalwork.plans import landed_csv, trips
+from pedalwork.plans import landed_csv, publishing, trips
 from pedalwork.sinks import write_parquet_pruned, write_snapshot
 from pedalwork.sources.catalog import register_table
 from tests.oracle import assert_matches
@@ -39,6 +39,11 @@ def test_files_are_read_by_their_own_headers(spark, small_dir, tmp_dir):
     assert len(rows) == 3  # the swapped file stays out, and so do lines that were cut off
     assert {r.start_station_name for r in rows} == {'Pier 4, "North"'} and {r.usertype for r in rows} == {"Subscriber"}
     assert len(rows[0]) == 15
+    listing = spark.read.parquet(f"{small_dir}/landed_files.parquet")
+    day = publishing.daily_run(
+        spark, listing, raw, mappings, f"{tmp_dir}/daily", f"{tmp_dir}/snapshots", datetime(2020, 1, 1), raw_format="csv"
+    )
+    assert spark.read.parquet(day.snapshot_path).first().max_trip_duration == 612 and day.schema_report.count() == 15
 
 
 def test_landed_lines_are_curated_rejected_or_kept_out(spark, mid_dir, tmp_dir):
