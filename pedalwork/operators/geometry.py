@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalwork.functions.geo import EARTH_RADIUS_KM, great_circle_km
+from pedalwork.session import shared_dir
 
 
 def most_frequent_position(obs: DataFrame, key: str, lat: str, lon: str) -> DataFrame:
@@ -224,6 +225,9 @@ def _distance_to(df: DataFrame, centroids: dict) -> Column:
 # Spread of a point set
 
 
+SPREAD_BLOCK = 8192  # positions of one key that a task compares with another such block
+
+
 def _max_pairwise_km(lat: np.ndarray, lon: np.ndarray, block: int = 2048) -> float:
     phi = np.radians(lat)
     lam = np.radians(lon)
@@ -252,9 +256,11 @@ def position_spread(positions: DataFrame, key: str) -> DataFrame:
        latitude/longitude box (distance from ``p`` has no maximum inside a region that
        does not reach ``p``'s antipodal meridian), so positions whose farthest corner is
        within ``L`` cannot be in a longer pair and are dropped.
-    3. Only the remaining positions are compared pairwise, in vectorised blocks inside
-       one grouped task per key.
+    3. Only the remaining positions are compared, in blocks of about ``SPREAD_BLOCK``: each
+       pair of a key's blocks is a group of its own, so a key with many of them is spread
+       over many tasks.
     """
+    shared_dir(positions.sparkSession)
     distinct = positions.select(key, "lat", "lon").distinct()
     counts = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("n_positions"))
     pts = distinct.filter(~F.isnan("lat") & ~F.isnan("lon"))
@@ -278,13 +284,21 @@ def position_spread(positions: DataFrame, key: str) -> DataFrame:
     anti = F.when(F.col("lon") <= 0, F.col("lon") + 180.0).otherwise(F.col("lon") - 180.0)
     crosses_antipode = (F.col("lon_lo") <= anti) & (anti <= F.col("lon_hi"))
     upper = F.when(crosses_antipode, F.lit(math.pi * EARTH_RADIUS_KM)).otherwise(reach)
-    candidates = pts.join(boxes, key).filter(upper > F.col("lower")).select(key, "lat", "lon")
+    candidates = pts.join(boxes, key).filter(upper > F.col("lower")).select(key, "lat", "lon").checkpoint()
+    blocks = candidates.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / SPREAD_BLOCK).alias("blocks"))
+    own = F.pmod(F.xxhash64("lat", "lon"), F.col("blocks"))
+    block_pairs = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+        lambda other: F.struct(F.least(other, own).alias("low"), F.greatest(other, own).alias("high")),
+    )
+    dealt = candidates.join(blocks, key).select(key, "lat", "lon", F.explode(block_pairs).alias("pair"))
 
     def spread(pdf: pd.DataFrame) -> pd.DataFrame:
         d = _max_pairwise_km(pdf["lat"].to_numpy(float), pdf["lon"].to_numpy(float))
         return pd.DataFrame({key: [pdf[key].iloc[0]], "pair_max": [d]})
 
-    pairs = candidates.groupBy(key).applyInPandas(spread, f"{key} long, pair_max double")
+    found = dealt.groupBy(key, "pair").applyInPandas(spread, f"{key} long, pair_max double")
+    pairs = found.groupBy(key).agg(F.max("pair_max").alias("pair_max"))
     return (
         counts.join(boxes.select(key, "lower"), key, "left")
         .join(pairs, key, "left")

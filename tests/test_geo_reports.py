@@ -62,7 +62,9 @@ def test_clusters_are_a_fixed_point(spark, mid_dir):
         assert own <= best + 1e-12
 
 
-def test_position_spread_equals_all_pairs(spark):
+@pytest.mark.parametrize("block", [7, 8192])
+def test_position_spread_equals_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr("pedalwork.operators.geometry.SPREAD_BLOCK", block)
     import math
     import random
 
