@@ -31,7 +31,7 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal
 PRIVATE = re.compile(
     r"""
     (?P<email>(?<![\w.%+-])[A-Za-z0-9][\w.%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})
-  | (?P<secret>(?:password|passwd|secret|token|api_key)[ ]?[=:][ ]?["']?[A-Za-z0-9]{8,})
+  | (?P<secret>(?i:password|passwd|secret|token|api_key)[ ]?[=:][ ]?["']?[A-Za-z0-9]{8,})
   | (?P<access>\bAKIA[0-9A-Z]{16}\b)
   | (?P<ip>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w))
   | (?P<isodate>(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-]))
@@ -43,7 +43,7 @@ PRIVATE = re.compile(
     """,
     re.VERBOSE | re.ASCII,
 )
-HINT = re.compile("[0-9@]|password|passwd|secret|token|api_key")
+HINT = re.compile("[0-9@]|(?i:password|passwd|secret|token|api_key)", re.ASCII)
 
 
 def permute(value: int, size: int, key: bytes, tweak: str) -> int:
@@ -139,8 +139,13 @@ def _email(text: str, key: bytes) -> str:
 
 def _secret(text: str, key: bytes) -> str:
     value = re.search("[A-Za-z0-9]+$", text)[0]
-    alphabets = (HEX,) if set(value) <= set(HEX) else (LOWER.upper(), LOWER, DIGITS)
-    return text[: -len(value)] + permute_text(value, key, "secret", alphabets)
+    small = value.lower()
+    if set(small) <= set(HEX) and value in (small, value.upper()):
+        moved = permute_text(small, key, "secret", (HEX,))
+        moved = moved.upper() if value.isupper() else moved
+    else:
+        moved = permute_text(value, key, "secret", (LOWER.upper(), LOWER, DIGITS))
+    return text[: -len(value)] + moved
 
 
 FORMATS: dict[str, Callable[[str, bytes], str]] = {

@@ -175,6 +175,14 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert new.endswith(", v 4.0") and out[1].n_chars == len(new) and out[3].text is None and out[4].text == ""
 
 
+def test_secrets_are_found_and_linked_in_any_case():
+    # Made-up secrets.
+    replace = pseudonyms.pseudonymizer(b"k")
+    for text in ('token = "9233a8ec01bd77f4"', "password: horsebattery", "Api_Key=deadbeef"):
+        (small, n), (large, m) = replace(text), replace(text.upper())
+        assert n == m == 1 and text not in small and large == small.upper()
+
+
 def test_feistel_is_a_permutation():
     assert sorted(pseudonyms.permute(i, 101, b"k", "t") for i in range(101)) == list(range(101))
 
