@@ -39,7 +39,7 @@ PRIVATE = re.compile(
   | (?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))
   | (?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w))
   | (?P<intl>(?<![\w+])\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w))
-  | (?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))
+  | (?P<card>(?:(?<![\w-])|(?<=\d-))\d(?:[ -]?\d){12,18}(?!\w|-(?!\d)))
     """,
     re.VERBOSE | re.ASCII,
 )
@@ -86,10 +86,20 @@ def _refill(shape: str, digits: str) -> str:
     return "".join(next(rest) if c in DIGITS else c for c in shape)
 
 
+def card_number(run: str) -> str | None:
+    """The longest card number that ``run`` begins with and that ends at a separator.
+
+    Other digits, such as a security code or an expiry date, may follow a card number.
+    """
+    for end in (len(run), *(i for i in range(len(run) - 1, 12, -1) if run[i] in " -")):
+        digits = re.sub("[ -]", "", run[:end])
+        if len(digits) >= 13 and check_digit(digits[:-1]) == digits[-1]:
+            return run[:end]
+    return None
+
+
 def _card(text: str, key: bytes) -> str:
     digits = re.sub("[ -]", "", text)
-    if check_digit(digits[:-1]) != digits[-1]:
-        return text
     body = digits[0] + permute_text(digits[1:-1], key, "card", (DIGITS,))
     return _refill(text, body + check_digit(body))
 
@@ -169,16 +179,18 @@ def pseudonymizer(key: bytes) -> Callable[[str | None], tuple[str | None, int]]:
     def replace(text: str | None) -> tuple[str | None, int]:
         if not text or not HINT.search(text):
             return text, 0
-        n = 0
-
-        def moved(match: re.Match) -> str:
-            nonlocal n
-            value = match[0]
+        parts, n, copied, at = [], 0, 0, 0
+        while match := PRIVATE.search(text, at):
+            start, value = match.start(), match[0]
+            if match.lastgroup == "card" and not (value := card_number(value)):
+                at = start + len(re.split("[ -]", match[0], maxsplit=1)[0])  # a value may begin at the next digits
+                continue
             new = known(match.lastgroup, value)
             n += new != value
-            return new
-
-        return PRIVATE.sub(moved, text), n
+            at = start + len(value)
+            parts += text[copied:start], new
+            copied = at
+        return "".join([*parts, text[copied:]]), n
 
     return replace
 

@@ -183,6 +183,18 @@ def test_secrets_are_found_and_linked_in_any_case():
         assert n == m == 1 and text not in small and large == small.upper()
 
 
+def test_card_numbers_beside_other_digits():
+    # Made-up card and phone numbers.
+    replace = pseudonyms.pseudonymizer(b"k")
+    card = replace("4111111111111111")[0]
+    spaced = " ".join(card[i : i + 4] for i in range(0, 16, 4))
+    for text in ("{} 123", "{}-123", "{}-1234", "{} 12/27", "7 {}", "12-{}", "2024 {} 123", "{} 5 {}", "{} 12 {} 123"):
+        for old, new in (("4111111111111111", card), ("4111 1111 1111 1111", spaced)):
+            assert replace(text.replace("{}", old)) == (text.replace("{}", new), text.count("{}")), text
+    assert replace("4111111111111112 123") == ("4111111111111112 123", 0)
+    assert replace("99 555 123 4567 8")[0] == f"99 {replace('555 123 4567')[0]} 8"
+
+
 def test_feistel_is_a_permutation():
     assert sorted(pseudonyms.permute(i, 101, b"k", "t") for i in range(101)) == list(range(101))
 
