@@ -1,8 +1,9 @@
 """Allow or block URLs by rules and, where no rule fits, by their path template.
 
 Each host's paths form a tree of segments. Segments that vary, because they hold digits or
-because their place has many different values, become wildcards; what remains is a path's
-template. Rules label the URLs that they decide. Branches of one host whose labels don't
+because nearly every path has another value in their place, become wildcards; what remains
+is a path's template. A named segment whose labels differ from its siblings' keeps its name,
+so that a rule for one branch doesn't judge the others. Rules label the URLs that they decide. Branches of one host whose labels don't
 differ statistically are merged, and a template is rejected if the share of blocked URLs
 among its labelled ones, smoothed towards a half, is high enough. Everything is
 a DataFrame expression over URLs alone.
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 from pedalwork.llm.urls import host_of, path_of
 from pedalwork.session import read_table
 
-FANOUT = 20  # different values from which on a place in a path is variable
+VARIED = 0.5  # different values per path from which on a place in a path is variable
+FIRST_PATHS = 5  # paths with no new value that each place is taken to have beforehand
 PRIOR = 5.0  # labelled URLs that the even share taken beforehand counts for
 PURITY = 0.8  # smoothed share of blocked URLs from which on a template is rejected
+UNLABELLED = 1  # the bit of paths without a label, beside 2 for allowed and 4 for blocked ones
 SIMILAR = 1.96  # standard errors within which two shares of blocked URLs count as equal
 
 
@@ -60,7 +63,10 @@ def longest_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
 
 
 def path_templates(paths: DataFrame) -> DataFrame:
-    """The template of each distinct ``(host, path)``: ``host, path, template``."""
+    """The template of each distinct ``(host, path)``: ``host, path, template``.
+
+    ``paths`` also has ``blocked`` (1, 0, or NULL: no label).
+    """
     wild = F.lit("*")
     segments = F.array_remove(F.split("path", "/"), "")
     shape = F.transform(segments, lambda s: F.when(s.rlike("[0-9]"), wild).otherwise(s))
@@ -75,12 +81,19 @@ def path_templates(paths: DataFrame) -> DataFrame:
         )
 
     step = F.explode_outer(F.transform(F.array(shape), places)[0])  # the path is split once, as a lambda's argument
-    steps = paths.select("host", "path", step.alias("step")).select("host", "path", "step.*")
-    values = steps.filter(F.col("segment") != "*").groupBy("place", "segment").agg(F.lit(1).alias("one"))
-    wide = values.groupBy("place").agg(F.count("one").alias("n")).filter(F.col("n") > FANOUT).select("place", F.lit(True).alias("wide"))
+    steps = paths.select("host", "path", "blocked", step.alias("step")).select("host", "path", "blocked", "step.*")
+    label = F.when(F.col("blocked").isNull(), UNLABELLED).when(F.col("blocked") == 0, 2).otherwise(4)
+    values = steps.filter(F.col("segment") != "*").groupBy("place", "segment").agg(F.count(F.lit(1)).alias("n"), F.bit_or(label).alias("labels"))
+    # Where labels differ between siblings, only those without any label can share a wildcard.
+    alike = F.min("labels") == F.max("labels")
+    plain = F.col("labels") == UNLABELLED
+    n_values = F.when(alike, F.count(F.lit(1))).otherwise(F.count_if(plain))
+    n_paths = F.when(alike, F.sum("n")).otherwise(F.sum(F.when(plain, F.col("n"))))
+    variable = values.groupBy("place").agg(alike.alias("alike"), (n_values / (n_paths + FIRST_PATHS) >= VARIED).alias("varied")).filter("varied")
+    wide = values.join(variable, "place").filter(F.col("alike") | plain).select("place", "segment", F.lit(True).alias("wide"))
     named = F.struct("level", F.when(F.col("wide"), wild).otherwise(F.col("segment")).alias("segment"))
     whole = F.concat(F.lit("/"), F.array_join(F.transform(F.array_sort(F.collect_list(named)), lambda s: s["segment"]), "/"))
-    return steps.join(wide, "place", "left").groupBy("host", "path").agg(whole.alias("template"))
+    return steps.join(wide, ["place", "segment"], "left").groupBy("host", "path").agg(whole.alias("template"))
 
 
 def template_verdicts(labelled: DataFrame) -> DataFrame:
@@ -111,10 +124,8 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     placed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     rule = longest_rule(F.col("host"), F.col("path"), rules)
     paths = placed.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n_urls")).withColumn("fit", rule)
-    templates = paths.join(path_templates(paths), ["host", "path"]).select(
-        "host", "path", "fit.rule", "fit.rule_verdict", "template",
-        F.when(F.col("fit").isNotNull(), (F.col("fit.rule_verdict") == "block").cast("int")).alias("blocked"),
-    )
+    paths = paths.withColumn("blocked", F.when(F.col("fit").isNotNull(), (F.col("fit.rule_verdict") == "block").cast("int")))
+    templates = paths.join(path_templates(paths), ["host", "path"]).select("host", "path", "fit.rule", "fit.rule_verdict", "template", "blocked")
     judged = templates.join(template_verdicts(templates), ["host", "template"])
     return placed.join(judged, ["host", "path"]).select(
         "page_id", "host", "path", "rule", F.coalesce("rule_verdict", "template_verdict").alias("verdict"), "template", "purity"

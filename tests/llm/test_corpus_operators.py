@@ -228,6 +228,23 @@ def test_rules_come_before_templates(spark):
     }
 
 
+@pytest.mark.parametrize("n_sections", [3, 60])
+def test_blocked_branches_do_not_judge_their_siblings(spark, n_sections):
+    names = ["".join(p) for p in itertools.product("abcdefgh", repeat=2)][:n_sections]
+    paths = [f"{part}/{i}" for part in ("es", "fr") for i in range(40)] + [f"{name}/1" for name in names]
+    table = spark.createDataFrame([(i, f"http://b.net/{p}") for i, p in enumerate(paths)], "page_id long, url string")
+    out = {r.path: r.verdict for r in url_templates.judge_urls(table).collect()}
+    assert out == {f"/{p}": "block" if p[:3] in ("es/", "fr/") else "allow" for p in paths}
+
+
+def test_places_vary_by_values_per_path(spark):
+    names = ["".join(p) for p in itertools.product("abcdefgh", repeat=2)][:30]
+    paths = [("a.org", f"/{name}/{i}") for name in names for i in range(10)] + [("b.org", f"/news/{name}") for name in names]
+    table = spark.createDataFrame([(*p, None) for p in paths], "host string, path string, blocked int")
+    out = {(r.host, r.template) for r in url_templates.path_templates(table).collect()}
+    assert out == {("a.org", f"/{name}/*") for name in names} | {("b.org", "/news/*")}
+
+
 def test_quality_scores_on_held_out_documents(spark):
     rng = random.Random(4)
     rows = []
