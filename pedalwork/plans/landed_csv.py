@@ -56,6 +56,13 @@ def split_lines(lines: DataFrame, headers: DataFrame, rules: list[FieldRule]) ->
     )
 
 
+def write_left_out(headers: DataFrame, rows: DataFrame, prefix: str) -> None:
+    """List unreadable files in ``<prefix>files_kept_out`` and keep the lines that can't be
+    split in ``<prefix>rejected_lines``. Both tables are replaced, also by empty ones."""
+    write_parquet(headers.filter(~F.col("header_status").isin(*READABLE)), f"{prefix}files_kept_out", "overwrite")
+    write_parquet(rows.filter("rejected").select("file_name", "line_number", "line_text"), f"{prefix}rejected_lines", "overwrite")
+
+
 def curate_landed_csv(lines: DataFrame, mappings: DataFrame, target: str) -> DataFrame:
     """Curate landed CSV lines into ``<target>/curated`` and return the curated rows.
 
@@ -65,9 +72,8 @@ def curate_landed_csv(lines: DataFrame, mappings: DataFrame, target: str) -> Dat
     """
     rules = load_mapping(mappings, "trips")
     headers = file_headers(lines, rules)
-    write_parquet(headers.filter(~F.col("header_status").isin(*READABLE)), f"{target}/files_kept_out", "overwrite")
     rows = split_lines(lines, headers, rules)
-    write_parquet(rows.filter("rejected").select("file_name", "line_number", "line_text"), f"{target}/rejected_lines", "overwrite")
+    write_left_out(headers, rows, f"{target}/")
     good = rows.filter("not rejected")
     write_parquet(good.select("file_name", "line_number", *mapped_columns(good, rules)), f"{target}/curated", "overwrite")
     return lines.sparkSession.read.parquet(f"{target}/curated")

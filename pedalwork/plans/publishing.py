@@ -64,12 +64,13 @@ def daily_run(
     per raw column with its discovered type and counts) is written to
     ``schema_report_path`` when given. The curated target is overwritten, so a rerun on
     the same input gives an equal snapshot without repeating curated rows. CSV files are
-    read by their own headers, other formats through the catalog table.
+    read by their own headers, other formats through the catalog table; CSV files and lines
+    that can't be read are written beside the curated target (see ``read_trip_csv``).
     """
     if not may_proceed(landing_manifest(listing, prefix, suffix)):
         return DailyRunResult(proceeded=False)
     if raw_format == "csv":
-        raw = read_trip_csv(spark, raw_path, mappings)
+        raw = read_trip_csv(spark, raw_path, mappings, curated_path)
     else:
         raw = scan_table(spark, register_table(spark, database, table, raw_path, raw_format))
     columns = [c for c in raw.columns if c not in ("file_name", "line_number", "landed_at")]

@@ -19,7 +19,7 @@ from pedalwork.functions.geo import great_circle_km
 from pedalwork.functions.time import date_prefix_year
 from pedalwork.operators.aggregate import summarize
 from pedalwork.plans import reference_sql as rsql
-from pedalwork.plans.landed_csv import file_headers, read_csv_files, split_lines
+from pedalwork.plans.landed_csv import file_headers, read_csv_files, split_lines, write_left_out
 from pedalwork.operators.mapping import apply_mapping, load_mapping
 from pedalwork.operators.schema import drop_null_fields, resolve_choice
 from pedalwork.session import new_work_dir, read_table
@@ -139,15 +139,19 @@ def write_curated(raw: DataFrame, mappings: DataFrame, target_path: str, mapping
     return target_path
 
 
-def read_trip_csv(spark: SparkSession, raw_path: str, mappings: DataFrame) -> DataFrame:
+def read_trip_csv(spark: SparkSession, raw_path: str, mappings: DataFrame, target_path: str) -> DataFrame:
     """Raw trip rows of CSV files, each read by its own header.
 
     Files with renamed headers are read like exact ones; files with reordered or other
-    headers and lines that can't be split are kept out.
+    headers and lines that can't be split are kept out, and written beside the curated target
+    to ``<target_path>_files_kept_out`` and ``<target_path>_rejected_lines``.
     """
     rules = load_mapping(mappings, "trips")
     lines = read_csv_files(spark, raw_path)
-    rows = split_lines(lines, file_headers(lines, rules), rules).filter("not rejected").drop("rejected", "line_text")
+    headers = file_headers(lines, rules)
+    split = split_lines(lines, headers, rules)
+    write_left_out(headers, split, f"{target_path.rstrip('/')}_")
+    rows = split.filter("not rejected").drop("rejected", "line_text")
     return rows.toDF(*[name.replace(" ", "_") for name in rows.columns])
 
 
@@ -164,9 +168,10 @@ def curate_trips_job(
     """Register raw files as a catalog table, scan it by name, curate and overwrite
     the curated Parquet target. Returns the target path.
 
-    CSV files are read by their own headers instead (see ``read_trip_csv``)."""
+    CSV files are read by their own headers instead, and what can't be read is written beside
+    the target (see ``read_trip_csv``)."""
     if raw_format == "csv":
-        return write_curated(read_trip_csv(spark, raw_path, mappings), mappings, target_path, "trips")
+        return write_curated(read_trip_csv(spark, raw_path, mappings, target_path), mappings, target_path, "trips")
     name = register_table(spark, database, table, raw_path, raw_format, **read_options)
     return write_curated(scan_table(spark, name), mappings, target_path, "trips")
 

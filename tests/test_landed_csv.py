@@ -44,6 +44,13 @@ def test_files_are_read_by_their_own_headers(spark, small_dir, tmp_dir):
         spark, listing, raw, mappings, f"{tmp_dir}/daily", f"{tmp_dir}/snapshots", datetime(2020, 1, 1), raw_format="csv"
     )
     assert spark.read.parquet(day.snapshot_path).first().max_trip_duration == 612 and day.schema_report.count() == 15
+    for path in (target, day.curated_path):  # what stayed out is listed beside the curated rows
+        kept_out = spark.read.parquet(f"{path}_files_kept_out").collect()
+        assert [os.path.basename(r.file_name) for r in kept_out] == ["swapped.csv"]
+        rejected = spark.read.parquet(f"{path}_rejected_lines").collect()
+        assert sorted((os.path.basename(r.file_name), r.line_number, r.line_text) for r in rejected) == [
+            (f"{name}.csv", 4, '12,"cut off') for name in ("exact", "marked", "titled")
+        ]
 
 
 def test_landed_lines_are_curated_rejected_or_kept_out(spark, mid_dir, tmp_dir):
