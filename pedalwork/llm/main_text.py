@@ -28,10 +28,12 @@ from pedalwork.session import read_table
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.DOTALL)
 SPACE = re.compile(r"\s+")
 LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+HIDING = re.compile("hidden|display", re.IGNORECASE)
+NO_DISPLAY = re.compile(r"display\s*:\s*none")
 
 #: Elements whose content is text in another language than HTML, up to their own end tag.
-RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math", "object", "canvas", "select"}
+RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "object", "canvas", "select", "annotation", "annotation-xml"}
 #: Elements that never hold an article's text.
 FRAME = {"nav", "aside", "footer", "form", "button", "dialog", "menu", "head"} | RAW
 #: Elements without content.
@@ -40,7 +42,11 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+    "math", "mi", "mn", "mo", "ms", "mtext", "mspace", "mrow", "mfrac", "msqrt", "mroot", "mstyle", "mpadded", "msub", "msup", "msubsup",
+    "munder", "mover", "munderover", "mmultiscripts", "mtable", "mtr", "mtd", "semantics", "annotation", "annotation-xml",
 }
+#: Elements that hold text itself: inside an article their names tell its subject, not a part of the site.
+TEXTS = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "blockquote", "pre", "code", "dt", "dd", "td", "th"}
 #: Names that sites give to what surrounds an article.
 FRAME_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|"
@@ -56,6 +62,14 @@ class Block(NamedTuple):
     own: bool  # inside the page's article
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether a tag's attributes hide its element; the word in other values doesn't count."""
+    if not HIDING.search(attributes):
+        return False
+    values = {name.lower(): (a or b or c).lower() for name, a, b, c in ATTRIBUTE.findall(attributes)}
+    return "hidden" in values or values.get("aria-hidden") == "true" or bool(NO_DISPLAY.search(values.get("style", "")))
+
+
 def blocks_of(html: str) -> list[Block]:
     """The visible text blocks of a page outside elements that are frame by name."""
     found: list[Block] = []
@@ -105,7 +119,8 @@ def blocks_of(html: str) -> list[Block]:
         attributes = match[3]
         names = " ".join(a or b or c for a, b, c in LABEL.findall(attributes)) if "=" in attributes else ""
         inside = frame or name in FRAME or (name == "header" and not own)
-        inside = inside or (name not in ("html", "body") and bool((names and FRAME_NAMES.search(names)) or HIDDEN.search(attributes)))
+        named = bool(names and FRAME_NAMES.search(names)) and not (own and name in TEXTS)
+        inside = inside or (name not in ("html", "body") and (named or is_hidden(attributes)))
         frame, own = inside, own or name in ("article", "main") or names == "main"
         open_.append((name, frame, own))
     close_line()

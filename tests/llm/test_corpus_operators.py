@@ -214,6 +214,15 @@ def test_main_text_without_the_frame(spark):
     assert "First story" in out[2] and "Second story" in out[3] and len(out) == 5
 
 
+def test_article_text_that_only_looks_like_frame():
+    html = (
+        '<article><h2 id="search">Search</h2><p title="the hidden cost">Cost</p><div class="mt-2 hidden md:block">Wide</div>'
+        "<p>So <math><mi>a</mi><mo>=</mo><mn>2</mn><annotation>a=2</annotation></math> holds</p>"
+        '<p hidden>x</p><p aria-hidden="true">x</p><p style="display: none">x</p><div class="share">x</div></article>'
+    )
+    assert [b.text for b in main_text.blocks_of(html)] == ["Search", "Cost", "Wide", "So a=2 holds"]
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     assert [("a", "x", "b", "c", "d")[i] for i in main_text.common_lines(list("axbcd"), list("abycd"))] == list("abcd")
 
