@@ -10,10 +10,12 @@ aggregate per checkpoint tests convergence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import itertools
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalwork.session import shared_dir
+from pedalwork.session import new_work_dir, shared_dir, stored
 
 
 def weighted_pagerank(
@@ -127,39 +129,79 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
 
     Edges are read as undirected; self loops are ignored. Every node begins as a community.
     Each round, a community picks the partner with which merging raises modularity most for
-    their sizes, and pairs that pick each other merge. The rounds end when no merge would
+    their sizes. Pairs that pick each other merge, and with them all that picked one of the
+    two, if the whole group gains more than the pair. The rounds end when no merge would
     raise modularity, so the result is never worse than one community of all nodes. Every
     round merges at least one pair. Returns ``(node, community, community_size)``; a
     community is named by its smallest node.
     """
-    shared_dir(edges.sparkSession)
+    folder = new_work_dir(edges.sparkSession, "communities")
     both = edges.select("src", "dst", "weight").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
     # Once communities merge, their rows from a community to itself hold the weight inside.
-    links = both.filter("src != dst").groupBy("src", "dst").agg(F.sum("weight").alias("w")).checkpoint()
-    nodes = both.select(F.col("src").alias("node")).filter("node is not null").distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    links = stored(both.filter("src != dst").groupBy("src", "dst").agg(F.sum("weight").alias("w")), f"{folder}/links-0")
+    labels = both.select(F.col("src").alias("node")).filter("node is not null").distinct().withColumn("label", F.col("node"))
     total = float(links.agg(F.sum("w")).first()[0] or 0)
-    while True:
-        sizes = links.groupBy("src").agg(F.sum("w").cast("double").alias("size"))
-        expected = F.col("a.size") * F.col("b.size")
-        gain = F.col("w") / total - expected / total**2
-        picks = (
-            links.filter("src != dst")
-            .join(sizes.alias("a"), "src")
-            .join(sizes.withColumnRenamed("src", "dst").alias("b"), "dst")
-            .filter(gain > 1e-12)
-            .groupBy("src")
-            .agg(F.max(F.struct((gain / F.sqrt(expected)).alias("score"), F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high"))).alias("pick"))
-        )
-        merges = picks.groupBy("pick.low", "pick.high").count().filter("count = 2").select("low", "high").checkpoint()
+    for number in itertools.count(1):
+        merges = stored(_merges(links, total), f"{folder}/merges-{number}")
         if merges.isEmpty():
             break
 
         def merged(rows: DataFrame, column: str) -> DataFrame:
-            joined = rows.join(merges, F.col(column) == F.col("high"), "left")
-            return joined.withColumn(column, F.coalesce("low", column)).drop("low", "high")
-
-        links = merged(merged(links, "src"), "dst").groupBy("src", "dst").agg(F.sum("w").alias("w")).checkpoint()
-        labels = merged(labels, "label").checkpoint()
+            joined = rows.join(merges, F.col(column) == F.col("member"), "left")
+            return joined.withColumn(column, F.coalesce("head", column)).drop("member", "head")
+
+        joint = merged(merged(links, "src"), "dst").groupBy("src", "dst").agg(F.sum("w").alias("w"))
+        links = stored(joint, f"{folder}/links-{number}")
+        labels = merged(labels, "label")
+        if number % 8 == 0:  # keeps the plan short
+            labels = stored(labels, f"{folder}/labels-{number}")
+    labels = stored(labels, f"{folder}/labels")
     counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(counts, "label").select("node", F.col("label").alias("community"), "community_size")
+
+
+def _merges(links: DataFrame, total: float) -> DataFrame:
+    """``(member, head)``: the communities to merge in one round, each group under its smallest."""
+    sizes = links.groupBy("src").agg(F.sum("w").cast("double").alias("size"))
+    expected = F.col("size") * F.col("other_size")
+    gain = F.col("w") / total - expected / total**2
+    picks = (
+        links.filter("src != dst")
+        .join(sizes, "src")
+        .join(sizes.select(F.col("src").alias("dst"), F.col("size").alias("other_size")), "dst")
+        .filter(gain > 1e-12)
+        .groupBy("src", "size")
+        .agg(
+            F.max(
+                F.struct(
+                    (gain / F.sqrt(expected)).alias("score"), F.least("src", "dst").alias("low"),
+                    F.greatest("src", "dst").alias("high"), gain.alias("gain"),
+                )
+            ).alias("pick")
+        )
+        .select("src", "size", "pick.low", "pick.high", "pick.gain")
+    )
+    pairs = picks.groupBy("low", "high").agg(F.count(F.lit(1)).alias("n"), F.max("gain").alias("pair_gain")).filter("n = 2")
+    heads = pairs.select(F.explode(F.array("low", "high")).alias("partner"), F.col("low").alias("head"), "high", "pair_gain")
+    partner = F.when(F.col("src") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    members = picks.select("src", "size", partner.alias("partner")).join(heads, "partner")
+    ends = members.select("src", "head")
+    inside = (
+        links.filter("src != dst")
+        .join(ends, "src")
+        .join(ends.select(F.col("src").alias("dst"), F.col("head").alias("other_head")), "dst")
+        .filter("head = other_head")
+        .groupBy("head")
+        .agg(F.sum("w").alias("inside"))
+    )
+    shared = F.pow(F.sum("size"), F.lit(2)) - F.sum(F.col("size") * F.col("size"))
+    whole = (
+        members.groupBy("head").agg(shared.alias("shared"), F.max("pair_gain").alias("pair_gain"))
+        .join(inside, "head")
+        .select("head", (F.col("inside") / (2 * total) - F.col("shared") / (2 * total**2) > F.col("pair_gain")).alias("whole"))
+    )
+    return (
+        members.join(whole, "head")
+        .filter(F.col("whole") | F.col("src").isin(F.col("head"), F.col("high")))
+        .select(F.col("src").alias("member"), F.min("src").over(Window.partitionBy("head")).alias("head"))
+    )

@@ -58,6 +58,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/pedalwork/{purpose}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to the new folder ``folder`` and return what was written.
+
+    For loops that join their own results again and again: like a checkpoint this cuts the
+    lineage, but size estimates start anew from the files. A checkpoint keeps the estimate of
+    the plan behind it, which every join multiplies, until planning takes longer than the work.
+    """
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique identifier, for tables and views created per run."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pedalwork.operators.graph import modularity_communities
 from pedalwork.plans import network
+from pedalwork.session import new_work_dir, stored
 from tests.oracle import duckdb_result
 
 EDGES_SQL = """
@@ -104,3 +106,12 @@ def test_communities_beat_a_single_one(spark, mid_dir):
             size[label[node]] = size.get(label[node], 0) + w
     assert len(size) > 1
     assert inside / total - sum((s / (2 * total)) ** 2 for s in size.values()) > 0.01
+
+
+def test_size_estimates_of_stored_rounds_stay_small(spark):
+    folder = new_work_dir(spark, "rounds")
+    rows = stored(spark.range(20).withColumn("n", F.lit(1)), f"{folder}/0")
+    for number in range(1, 31):
+        rows = stored(rows.join(rows.withColumnRenamed("n", "m"), "id").select("id", F.col("m").alias("n")), f"{folder}/{number}")
+    assert rows.count() == 20
+    assert int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1 << 20
