@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -49,6 +50,25 @@ def byte_encoder(tokenizer_file: str):
     return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+class PieceEncoder:
+    """Ids of whole texts as the ``.json`` file's own library gives them, but faster."""
+
+    #: White space of this length is more than the fast encoder's split pattern can look back over.
+    LONG_SPACE = re.compile(r"\s{100000}")
+
+    def __init__(self, tokenizer_file: str):
+        self._file, self._fast, self._slow = tokenizer_file, byte_encoder(tokenizer_file), None
+
+    def encode(self, text: str) -> np.ndarray:
+        if not self.LONG_SPACE.search(text):
+            return self._fast.encode_to_numpy(text, allowed_special="all")
+        if self._slow is None:
+            from tokenizers import Tokenizer
+
+            self._slow = Tokenizer.from_file(self._file)
+        return np.array(self._slow.encode(text, add_special_tokens=False).ids, "<u4")
+
+
 def cut(length: int, limit: int) -> list[tuple[int, int]]:
     """``(start, length)`` of a document's pieces: full ones, after a first one with the rest."""
     first = length % limit or limit
@@ -114,10 +134,10 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, limit: int = SEQUENCE_
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:
-            encoder = encoder or byte_encoder(tokenizer_file)
+            encoder = encoder or PieceEncoder(tokenizer_file)
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                found = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                found = encoder.encode(text.as_py() or "")
                 ids = np.append(found, END_ID).astype("<u4")
                 for k, (start, length) in enumerate(cut(len(ids), limit)):
                     rows.append((doc_id, k, start, length, zlib.crc32(ids[start : start + length])))

@@ -95,6 +95,20 @@ def test_packing_is_lossless_and_tight(docs, texts, no_docs):
     assert packing.pack_documents(no_docs, path).count() == 0
 
 
+def test_packing_takes_very_long_white_space(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, texts = Tokenizer.from_file(path), [" " * 2_000_000, "a" + "\n" * 2_000_000 + "b", "a b" * 200_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = packing.pack_documents(docs, path).collect()
+    for i, text in enumerate(texts):
+        ids = np.array([*library.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
+        assert sum(r.length for r in own) == len(ids)
+        assert all(zlib.crc32(ids[r.start : r.start + r.length].tobytes()) == r.ids_crc32 for r in own)
+
+
 def test_best_two_fit_replaces_the_smallest():
     # Greedily 6 + 3 leaves a gap of 1; 2 + 2 in place of 3 fills it.
     assert sorted(map(len, packing.best_two_fit([6, 3, 2, 2], 10))) == [1, 3]
