@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from os.path import commonprefix
@@ -24,12 +25,16 @@ from pyspark.sql import functions as F
 from pedalwork.llm.urls import host_of, path_of
 from pedalwork.session import read_table
 
+#: The inside of a tag up to its ``>``. As in HTML, a quote opens a value only right after ``=``
+#: and may run to the end of the page. Nothing is ever tried twice, so time grows with the page.
+INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>"'][^\s>]*+)?+)*+"""
 #: Markup in the order in which it is looked for: comments, other declarations, tags.
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.DOTALL)
+MARKUP = re.compile(
+    rf"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-zA-Z]))[^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)({INSIDE_TAG})(?:>|\Z)", re.DOTALL
+)
 SPACE = re.compile(r"\s+")
-LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
-HIDING = re.compile("hidden|display", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"?+|'([^']*+)'?+|([^\s>]++)))?+""")
+TELLING = re.compile("class|id|role|style", re.IGNORECASE)  # part of every attribute name that matters here
 NO_DISPLAY = re.compile(r"display\s*:\s*none")
 
 #: Elements whose content is text in another language than HTML, up to their own end tag.
@@ -62,12 +67,15 @@ class Block(NamedTuple):
     own: bool  # inside the page's article
 
 
-def is_hidden(attributes: str) -> bool:
+def attributes_of(inside: str) -> dict[str, str]:
+    """The attributes inside a tag by lower-case name; of repeated ones the first counts."""
+    return {name.lower(): a or b or c for name, a, b, c in reversed(ATTRIBUTE.findall(inside))}
+
+
+def is_hidden(attributes: dict[str, str]) -> bool:
     """Whether a tag's attributes hide its element; the word in other values doesn't count."""
-    if not HIDING.search(attributes):
-        return False
-    values = {name.lower(): (a or b or c).lower() for name, a, b, c in ATTRIBUTE.findall(attributes)}
-    return "hidden" in values or values.get("aria-hidden") == "true" or bool(NO_DISPLAY.search(values.get("style", "")))
+    style = attributes.get("style", "").lower()
+    return "hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true" or bool(NO_DISPLAY.search(style))
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -75,6 +83,7 @@ def blocks_of(html: str) -> list[Block]:
     found: list[Block] = []
     line: list[str] = []
     open_: list[tuple[str, bool, bool]] = []  # element, whether frame, whether article
+    depth: Counter[str] = Counter()  # open elements by name
     frame = own = False
     at, end = 0, len(html)
 
@@ -84,6 +93,13 @@ def blocks_of(html: str) -> list[Block]:
         if text:
             found.append(Block(text, own))
 
+    def close_last() -> str:
+        nonlocal frame, own
+        name = open_.pop()[0]
+        depth[name] -= 1
+        frame, own = (open_[-1][1], open_[-1][2]) if open_ else (False, False)
+        return name
+
     while at < end:
         match = MARKUP.search(html, at)
         if match is None:
@@ -101,28 +117,26 @@ def blocks_of(html: str) -> list[Block]:
         elif name in ("br", "img"):
             line.append(" ")
         if match[1]:  # an end tag closes what is still open inside its element
-            for i in range(len(open_) - 1, -1, -1):
-                if open_[i][0] == name:
-                    del open_[i:]
-                    frame, own = (open_[-1][1], open_[-1][2]) if open_ else (False, False)
-                    break
+            if depth[name]:
+                while close_last() != name:
+                    pass
             continue
         if name in RAW:
-            close = re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE).search(html, at)
+            close = re.compile(rf"</{name}(?=[\s/>])[^>]*+(?:>|\Z)", re.IGNORECASE).search(html, at)
             at = close.end() if close else end
             continue
         if name in VOID or match[3].endswith("/") and name in INLINE:
             continue
         if name in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and open_ and open_[-1][0] == name:
-            open_.pop()
-            frame, own = (open_[-1][1], open_[-1][2]) if open_ else (False, False)
-        attributes = match[3]
-        names = " ".join(a or b or c for a, b, c in LABEL.findall(attributes)) if "=" in attributes else ""
+            close_last()
+        attributes = attributes_of(match[3]) if TELLING.search(match[3]) else {}
+        names = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes)
         inside = frame or name in FRAME or (name == "header" and not own)
         named = bool(names and FRAME_NAMES.search(names)) and not (own and name in TEXTS)
         inside = inside or (name not in ("html", "body") and (named or is_hidden(attributes)))
         frame, own = inside, own or name in ("article", "main") or names == "main"
         open_.append((name, frame, own))
+        depth[name] += 1
     close_line()
     return found
 

@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -237,6 +238,26 @@ def test_article_text_that_only_looks_like_frame():
     assert [b.text for b in main_text.blocks_of(html)] == ["Search", "Cost", "Wide", "So a=2 holds"]
 
 
+@pytest.mark.parametrize(
+    ("html", "texts"),
+    [
+        ("<p data-x=it's>one</p><p>two</p><p>it's three</p>", ["one", "two", "it's three"]),
+        ('<p title="5" tall">hello</p>', ["hello"]),
+        ('<p title="a > b" data-id="share">hello</p></>', ["hello"]),
+        ("<!-->one<!-- <p>x</p> --!><p>two</ p></p>", ["one", "two"]),
+    ],
+)
+def test_tags_are_read_as_browsers_do(html, texts):
+    assert [b.text for b in main_text.blocks_of(html)] == texts
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a b='", "</script", "<div></x>", "<!-", "a= "])
+def test_broken_pages_take_time_in_proportion(part):
+    begun = time.process_time()
+    main_text.blocks_of("<script></script><p " + part * 200_000 + '"')
+    assert time.process_time() - begun < 10  # a page read twice per tag would take hours
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     assert [("a", "x", "b", "c", "d")[i] for i in main_text.common_lines(list("axbcd"), list("abycd"))] == list("abcd")
 
