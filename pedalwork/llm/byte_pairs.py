@@ -30,13 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pedalwork.llm.token_counts import by_bytes
-from pedalwork.session import read_table
+from pedalwork.session import new_work_dir, read_table, stored
 
 # Half a window is a multiple of most token lengths, so that windows over repeated characters fit.
 WINDOW = 288
 SLICE_CHARS = 1 << 20
-REMEMBERED_PIECES = 1_000_000
-DECODED_AT_ONCE = 4 << 20
+REMEMBERED_PIECES = 500_000
+DECODED_AT_ONCE = 1 << 20
 
 SPACE = r"\t-\r \x85\xa0  -     　"
 WORD_PATTERN = (
@@ -294,9 +294,12 @@ def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
 
 
 def run_byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode every document, decode it again, and return digests of its ids and decoded bytes."""
+    """Encode every document, decode it again, and return digests of its ids and decoded bytes.
+
+    The ids are stored in between, so that only one Python worker per task is at work.
+    """
     ranks_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), ranks_file)
+    encoded = stored(encode_texts(read_table(spark, data_dir, "documents"), ranks_file), new_work_dir(spark, "byte-pairs"))
     digests = encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
