@@ -205,3 +205,32 @@ def _merges(links: DataFrame, total: float) -> DataFrame:
         .filter(F.col("whole") | F.col("src").isin(F.col("head"), F.col("high")))
         .select(F.col("src").alias("member"), F.min("src").over(Window.partitionBy("head")).alias("head"))
     )
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """The cheapest way between any two nodes: ``src, dst, cost, n_edges``.
+
+    ``edges`` has ``src, dst, cost`` with a whole ``cost`` above 0, at most one edge per pair and
+    direction. Of equally cheap ways the one with fewest edges counts; pairs that no way joins have
+    no row. Each round lengthens only those ways that the round before found or made cheaper, and
+    only by edges that are still the cheapest way between their ends, since no other edge can be
+    part of a cheapest way. So the work shrinks with what is left to improve.
+    """
+    folder = new_work_dir(edges.sparkSession, "paths")
+    ways = edges.where("src <> dst").select("src", "dst", F.struct("cost", F.lit(1).cast("bigint").alias("n_edges")).alias("way"), F.lit(True).alias("new"))
+    ways = stored(ways, f"{folder}/ways-0")
+    for number in itertools.count(1):
+        onward = ways.where("way.n_edges = 1").select(F.col("src").alias("dst"), F.col("dst").alias("next"), F.col("way.cost").alias("more"))
+        longer = F.struct((F.col("way.cost") + F.col("more")).alias("cost"), (F.col("way.n_edges") + 1).alias("n_edges"))
+        offers = (
+            ways.where("new").join(onward, "dst").where("src <> next")
+            .groupBy("src", F.col("next").alias("dst")).agg(F.min(longer).alias("offer"))
+        )
+        better = F.col("offer").isNotNull() & (F.col("way").isNull() | (F.col("offer") < F.col("way")))
+        ways = stored(
+            ways.drop("new").join(offers, ["src", "dst"], "full")
+            .select("src", "dst", F.when(better, F.col("offer")).otherwise(F.col("way")).alias("way"), better.alias("new")),
+            f"{folder}/ways-{number}",
+        )
+        if ways.where("new").isEmpty():
+            return ways.select("src", "dst", "way.cost", "way.n_edges")

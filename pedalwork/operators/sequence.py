@@ -13,6 +13,8 @@ ascending with NULLs first.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,3 +84,46 @@ def running_aggregate(
     else:
         combined = F.greatest(F.col(_LOCAL), F.col(_CARRY))
     return d.withColumn(name, combined).drop(_BUCKET, _LOCAL, _CARRY)
+
+
+def as_of_join(
+    df: DataFrame, history: DataFrame, keys: list[str], at: str, since: str, bucket: Callable[[str], Column]
+) -> DataFrame:
+    """Add to each row of ``df`` the values of ``history`` that held for its keys at time ``at``.
+
+    ``history`` has the columns ``keys``, ``since`` and the values; each row says what began to
+    hold at that time, where NULL means no change. Every row of ``df`` stays once; its values are
+    NULL before the first change or where a key or the time is NULL. Rows and changes are sorted
+    together, so the work doesn't grow with the number of changes that a row could meet.
+    ``bucket`` makes the bucket of a time column. The changes of one key and time must not differ.
+    """
+    values = [c for c in history.columns if c not in (*keys, since)]
+    time, row, spread = "__time", "__row", "__spread"
+    known = F.col(at).isNotNull()
+    for key in keys:
+        known = known & F.col(key).isNotNull()
+    rows = df.select(
+        *keys,
+        F.col(at).alias(time),
+        F.struct(*df.columns).alias(row),
+        # Rows without key or time find nothing; they are dealt out so that they burden no one task.
+        F.when(known, 0).otherwise(F.pmod(F.xxhash64(*df.columns), F.lit(1000))).cast("int").alias(spread),
+    )
+    changes = history.withColumnRenamed(since, time).dropna(subset=[*keys, time]).withColumn(spread, F.lit(0))
+    events = rows.unionByName(changes, allowMissingColumns=True).withColumn(_BUCKET, bucket(time))
+    so_far = (
+        Window.partitionBy(*keys, _BUCKET, spread)
+        .orderBy(time, F.col(row).isNotNull())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    found = events.select(*keys, _BUCKET, row, *(F.last(v, ignorenulls=True).over(so_far).alias(v) for v in values))
+    # What a bucket begins with: one row per key and bucket that has rows or changes.
+    changed = [F.max_by(v, F.when(F.col(v).isNotNull(), F.col(time))).alias(v) for v in values]
+    ends = events.where(F.col(spread) == 0).groupBy(*keys, _BUCKET).agg(*changed)
+    earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    begins = ends.select(*keys, _BUCKET, *(F.last(v, ignorenulls=True).over(earlier).alias(f"__{v}") for v in values))
+    return (
+        found.where(F.col(row).isNotNull())
+        .join(begins, [*keys, _BUCKET], "left")
+        .select(f"{row}.*", *(F.coalesce(v, f"__{v}").alias(v) for v in values))
+    )

@@ -111,7 +111,12 @@ def station_history(curated: DataFrame) -> DataFrame:
     A version is a maximal run of consecutive observations (in start-time order) whose
     loosely compared names agree; its name is the run's most frequent exact spelling.
     """
-    obs = with_start(curated).filter(
+    return name_versions(with_start(curated))
+
+
+def name_versions(trips: DataFrame) -> DataFrame:
+    """``station_history`` of trips whose start time is already parsed (``start_ts``)."""
+    obs = trips.filter(
         F.col("start_station_id").isNotNull() & F.col("start_station_name").isNotNull() & F.col("start_ts").isNotNull()
     ).select(
         F.col("start_station_id").alias("station_id"),
@@ -181,10 +186,13 @@ SELECT bikeid, count(*) AS n_pairs, min(later) AS first_overlap_start FROM p GRO
 _WHITE = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
 _KEY = f"lower(trim(regexp_replace(start_station_name, '{_WHITE}', ' ', 'g')))"
 
-STATION_HISTORY_SQL = f"""
-WITH o AS (SELECT start_station_id AS station_id, start_station_name AS name, {_TS} AS s, {_KEY} AS k
-           FROM trip_curated
-           WHERE start_station_id IS NOT NULL AND start_station_name IS NOT NULL AND {_TS} IS NOT NULL),
+
+def station_history_sql(trips: str, start: str) -> str:
+    """The statement for a table of trips and an expression for their start time."""
+    return f"""
+WITH o AS (SELECT start_station_id AS station_id, start_station_name AS name, {start} AS s, {_KEY} AS k
+           FROM {trips}
+           WHERE start_station_id IS NOT NULL AND start_station_name IS NOT NULL AND {start} IS NOT NULL),
 b AS (SELECT *, CASE WHEN lag(k) OVER (PARTITION BY station_id ORDER BY s, k) IS NOT DISTINCT FROM k
                      THEN 0 ELSE 1 END AS boundary FROM o),
 r AS (SELECT *, sum(boundary) OVER (PARTITION BY station_id ORDER BY s, k
@@ -196,3 +204,6 @@ SELECT v.station_id, v.valid_from, lead(v.valid_from) OVER (PARTITION BY v.stati
        best.name, v.n_trips
 FROM v JOIN best USING (station_id, run)
 """
+
+
+STATION_HISTORY_SQL = station_history_sql("trip_curated", _TS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalwork.operators.graph import connected_components, modularity_communities, weighted_pagerank
+from pedalwork.operators.graph import connected_components, modularity_communities, shortest_paths, weighted_pagerank
 from pedalwork.plans.trips import CURATED_SCHEMA
 from pedalwork.session import read_table
 
@@ -54,6 +54,27 @@ def station_communities(curated: DataFrame) -> DataFrame:
     )
 
 
+def station_travel_times(curated: DataFrame) -> DataFrame:
+    """Shortest usual travel time between any two stations, by one ride or a chain of rides.
+
+    A ride between two stations takes the lower median of all trips of at most a day between them;
+    changing bikes takes no time. ``n_rides`` is the fewest rides that reach the time.
+    """
+    rides = (
+        curated.where("start_station_id <> end_station_id AND tripduration BETWEEN 1 AND 86400")
+        .groupBy(F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst"))
+        .agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY tripduration)").cast("bigint").alias("cost"))
+    )
+    return shortest_paths(rides).select(
+        F.col("src").alias("from_station_id"), F.col("dst").alias("to_station_id"),
+        F.col("cost").alias("travel_seconds"), F.col("n_edges").alias("n_rides"),
+    )
+
+
+def run_station_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_travel_times(read_table(spark, data_dir, "trip_curated", CURATED_SCHEMA))
+
+
 def run_station_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_pagerank(read_table(spark, data_dir, "trip_curated", CURATED_SCHEMA))
 

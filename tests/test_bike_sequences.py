@@ -3,11 +3,13 @@ sequence operators against plain windows."""
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pedalwork.operators.sequence import previous_in_order, running_aggregate
+from pedalwork.operators.sequence import as_of_join, previous_in_order, running_aggregate
 from pedalwork.plans import bike_sequences as bs
 from tests.oracle import assert_matches
 
@@ -43,3 +45,19 @@ def test_bucketed_operators_equal_plain_windows(spark):
     got = prev.join(total.select("k", "t", "run_sum"), ["k", "t"]).join(peak.select("k", "t", "run_max"), ["k", "t"])
     got = sorted((r.k, r.t, r.prev_v, r.run_sum, r.run_max) for r in got.collect())
     assert got == sorted(tuple(r) for r in want.collect())
+
+
+def test_as_of_join_finds_the_latest_value(spark):
+    rng = random.Random(6)
+    times = [*range(0, 100, 3), None]
+    rows = [(rng.choice([1, 2, None]), rng.choice(times), i) for i in range(300)]
+    changes = {(rng.choice([1, 2, 3]), t): (rng.choice([None, f"a{t}"]), rng.choice([None, t])) for t in range(5, 90, 4)}
+    df = spark.createDataFrame(rows, "k long, t long, id long").repartition(5)
+    history = spark.createDataFrame([(*key, *value) for key, value in changes.items()], "k long, since long, name string, size long")
+    found = as_of_join(df, history, ["k"], "t", "since", lambda time: (F.col(time) / 10).cast("long")).collect()
+
+    def latest(k, t, place):
+        held = [v[place] for (key, since), v in sorted(changes.items()) if t is not None and key == k and since <= t and v[place] is not None]
+        return held[-1] if held else None
+
+    assert sorted(map(tuple, found), key=lambda r: r[2]) == [(k, t, i, latest(k, t, 0), latest(k, t, 1)) for k, t, i in rows]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import heapq
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pedalwork.operators.graph import modularity_communities
+from pedalwork.operators.graph import modularity_communities, shortest_paths
 from pedalwork.plans import network
 from pedalwork.session import new_work_dir, stored
 from tests.oracle import duckdb_result
@@ -115,3 +118,35 @@ def test_size_estimates_of_stored_rounds_stay_small(spark):
         rows = stored(rows.join(rows.withColumnRenamed("n", "m"), "id").select("id", F.col("m").alias("n")), f"{folder}/{number}")
     assert rows.count() == 20
     assert int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1 << 20
+
+
+def _cheapest(edges):
+    """(source, target) -> (cost, edges) by Dijkstra's algorithm from every node."""
+    found = {}
+    for source in {u for u, _, _ in edges}:
+        best, heap = {source: (0, 0)}, [(0, 0, source)]
+        while heap:
+            cost, steps, node = heapq.heappop(heap)
+            for u, v, more in edges:
+                if u == node and (cost + more, steps + 1) < best.get(v, (float("inf"), 0)):
+                    best[v] = (cost + more, steps + 1)
+                    heapq.heappush(heap, (*best[v], v))
+        found |= {(source, node): way for node, way in best.items() if node != source}
+    return found
+
+
+def test_shortest_paths_match_dijkstra(spark):
+    rng = random.Random(2)
+    costs = {(rng.randrange(25), rng.randrange(25)): rng.randint(1, 9) for _ in range(70)}
+    costs |= {(100 + i, 101 + i): 1 for i in range(12)}  # a chain that takes as many rounds
+    edges = [(u, v, cost) for (u, v), cost in costs.items()]
+    found = shortest_paths(spark.createDataFrame(edges, "src long, dst long, cost long")).collect()
+    assert {(r.src, r.dst): (r.cost, r.n_edges) for r in found} == _cheapest([e for e in edges if e[0] != e[1]])
+    assert len(found) == len({(r.src, r.dst) for r in found})
+
+
+def test_travel_times_use_the_lower_median(spark):
+    rows = [(1, 2, 10), (1, 2, 30), (1, 2, 20), (1, 2, 90_000), (1, 2, 21), (2, 3, 5), (1, 3, 25), (1, 3, -4), (None, 3, 1), (3, 3, 1)]
+    trips = spark.createDataFrame(rows, "start_station_id long, end_station_id long, tripduration long")
+    assert {tuple(r) for r in network.station_travel_times(trips).collect()} == {(1, 2, 20, 1), (2, 3, 5, 1), (1, 3, 25, 1)}
+    assert network.station_travel_times(trips.limit(0)).count() == 0
