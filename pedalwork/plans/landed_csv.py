@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalwork.operators.mapping import FieldRule, load_mapping, mapped_columns
@@ -82,13 +82,20 @@ def curate_landed_csv(lines: DataFrame, mappings: DataFrame, target: str) -> Dat
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the CSV files under ``path`` as ``file_name, line_number, line_text``.
 
-    Each file is read as one value, so that its first line is known as its header; landed
-    export files are small. Line breaks may be ``\\n`` or ``\\r\\n``.
+    Large files are read in blocks by several tasks. A line's number is its place in its block
+    plus the lines of the file's earlier blocks. Line breaks may be ``\\n`` or ``\\r\\n``.
     """
-    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    text = F.regexp_replace("value", r"\r?\n\z", "")
-    numbered = files.select(F.col("_metadata.file_path").alias("file_name"), F.posexplode(F.split(text, r"\r?\n")))
-    return numbered.select("file_name", (F.col("pos") + 1).cast("long").alias("line_number"), F.col("col").alias("line_text"))
+    files = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    lines = files.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),  # rises by one from line to line of a block
+        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+    )
+    blocks = lines.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("file_name", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("start"))
+    return lines.join(starts, ["file_name", "block"]).select("file_name", (F.col("place") + F.col("start")).alias("line_number"), "line_text")
 
 
 def load_reconciliation(landed: DataFrame, loads: DataFrame) -> DataFrame:

@@ -39,9 +39,11 @@ def write_parquet_pruned(df: DataFrame, path: str, mode: str = "overwrite") -> l
     """Write ``df`` as Parquet without the columns that are NULL in every row.
 
     The data is written once to a new staging folder of this run, where the non-NULL count
-    of every column is observed, and from there to ``path`` without the empty columns. An
-    earlier output at ``path`` is replaced only then, so a run that fails or finds nothing
-    but NULLs leaves it as it was, and a stopped run never blocks the next. Empty strings,
+    of every column is observed, and from there without the empty columns. With mode
+    ``overwrite`` this second copy is completed beside ``path`` and then renamed into place, so a
+    run that fails or finds nothing but NULLs leaves an earlier output as it was, and a stopped
+    run never blocks the next. The earlier output moves to ``.replaced-<name>-<id>`` beside
+    ``path`` for readers still at work; delete it when none is left. Empty strings,
     zero and NaN are values; an input without rows keeps every column, and struct columns
     are written as they are. Returns the columns written.
     """
@@ -51,7 +53,8 @@ def write_parquet_pruned(df: DataFrame, path: str, mode: str = "overwrite") -> l
         metrics, F.count(F.lit(1)).alias("\u0000rows"), *[F.count(F.col(f"`{c}`")).alias(c) for c in df.columns]
     )
     parent, _, name = path.rstrip("/").rpartition("/")
-    staging = f"{parent}/.staging-{name}-{uuid.uuid4().hex}" if parent else f".staging-{name}-{uuid.uuid4().hex}"
+    beside, own = f"{parent}/" if parent or path.startswith("/") else "", f"{name}-{uuid.uuid4().hex}"
+    staging, ready = f"{beside}.staging-{own}", f"{beside}.ready-{own}"
     try:
         observed.write.mode("errorifexists").parquet(staging)
         counts = metrics.get
@@ -61,12 +64,32 @@ def write_parquet_pruned(df: DataFrame, path: str, mode: str = "overwrite") -> l
         ]
         if not kept:
             raise ValueError("every column is NULL in every row; nothing would remain")
-        spark.read.schema(df.schema).parquet(staging).select(*[F.col(f"`{c}`") for c in kept]).write.mode(mode).parquet(path)
+        pruned = spark.read.schema(df.schema).parquet(staging).select(*[F.col(f"`{c}`") for c in kept])
+        if mode == "overwrite":
+            pruned.write.mode("errorifexists").parquet(ready)
+            _put_in_place(spark, ready, path, f"{beside}.replaced-{own}")
+        else:
+            pruned.write.mode(mode).parquet(path)
     finally:
         _remove_own_folder(spark, staging)
+        _remove_own_folder(spark, ready)  # gone already, unless the run failed
     return kept
 
 
+def _put_in_place(spark: SparkSession, new: str, path: str, replaced: str) -> None:
+    """Rename the folder ``new`` to ``path``; what was there moves to ``replaced``, or back if that fails."""
+    fs, target = _fs(spark, path)
+    _, source = _fs(spark, new)
+    _, aside = _fs(spark, replaced)
+    had_one = fs.exists(target)
+    if had_one and not fs.rename(target, aside):
+        raise OSError(f"{path} could not be moved aside")
+    if not fs.rename(source, target):
+        if had_one:
+            fs.rename(aside, target)
+        raise OSError(f"{new} could not be renamed to {path}")
+
+
 def run_stamp(run_time: datetime | None = None) -> str:
     """The snapshot directory name of a run: its minute in UTC as ``yyyy-MM-dd-HH-mm``."""
     t = run_time or datetime.now(timezone.utc)

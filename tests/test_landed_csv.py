@@ -5,7 +5,10 @@ import threading
 from datetime import datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
+from pedalwork import sinks
 from pedalwork.plans import landed_csv, publishing, trips
 from pedalwork.sinks import write_parquet_pruned, write_snapshot
 from pedalwork.sources.catalog import register_table
@@ -110,3 +113,49 @@ def test_a_managed_table_is_not_replaced(spark, tmp_dir):
     with pytest.raises(ValueError, match="managed"):
         register_table(spark, "held", "rows", tmp_dir)
     assert spark.table("held.rows").count() == 3
+
+
+@pytest.mark.parametrize("failing", ["write", "rename"])
+def test_a_failed_replacement_leaves_the_earlier_output(spark, tmp_dir, monkeypatch, failing):
+    path = os.path.join(tmp_dir, "out")
+    write_parquet_pruned(spark.range(3), path)
+    open_fs = sinks._fs
+
+    class Failing:
+        def __init__(self, fs):
+            self.exists = fs.exists
+            self.rename = lambda source, target: not source.getName().startswith(".ready-") and fs.rename(source, target)
+
+    monkeypatch.setattr(sinks, "_fs", lambda spark, path: (Failing(open_fs(spark, path)[0]), open_fs(spark, path)[1]))
+    rows = spark.range(5)
+    if failing == "write":
+        rows = rows.select(F.raise_error(F.lit("stopped")).cast("long").alias("id"))
+    with pytest.raises((OSError, SparkRuntimeException)):
+        write_parquet_pruned(rows, path)
+    assert spark.read.parquet(path).count() == 3
+    assert os.listdir(tmp_dir) == ["out"]
+    monkeypatch.undo()
+    write_parquet_pruned(spark.range(5), path)
+    assert spark.read.parquet(path).count() == 5
+    assert spark.read.parquet(os.path.join(tmp_dir, next(name for name in os.listdir(tmp_dir) if name != "out"))).count() == 3
+
+
+def test_a_large_csv_file_is_read_by_several_tasks(spark, tmp_dir):
+    written = {
+        "large.csv": ["a,b", *(f"{i},{'x' * (i % 50)}" for i in range(2000))],
+        "windows.csv": ['"A","B"', "1,2", "", "3,4"],
+        "one.csv": ["a,b"],
+    }
+    for name, lines in written.items():
+        with open(os.path.join(tmp_dir, name), "w", newline="\r\n" if name == "windows.csv" else "\n", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n" * (name != "one.csv"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+    try:
+        found = landed_csv.read_csv_files(spark, tmp_dir)
+        blocks = spark.read.text(tmp_dir).select("_metadata.file_path", "_metadata.file_block_start").distinct().count()
+        rows = sorted((os.path.basename(r.file_name), r.line_number, r.line_text) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert blocks > 5
+    assert rows == sorted((name, i, line) for name, lines in written.items() for i, line in enumerate(lines, 1))
