@@ -2,11 +2,11 @@
 
 Each host's paths form a tree of segments. Segments that vary, because they hold digits or
 because nearly every path has another value in their place, become wildcards; what remains
-is a path's template. A named segment whose labels differ from its siblings' keeps its name,
-so that a rule for one branch doesn't judge the others. Rules label the URLs that they decide. Branches of one host whose labels don't
-differ statistically are merged, and a template is rejected if the share of blocked URLs
-among its labelled ones, smoothed towards a half, is high enough. Everything is
-a DataFrame expression over URLs alone.
+is a path's template. Segments that a rule names keep their names, so that a rule for one branch
+doesn't judge the others. Labelled URLs, and those that a rule decides, label their templates.
+Branches of one host whose labels don't differ statistically are merged, and a template is
+rejected if the share of blocked URLs among its labelled ones, smoothed towards a half, is high
+enough. Everything is a DataFrame expression over URLs alone.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ VARIED = 0.5  # different values per path from which on a place in a path is var
 FIRST_PATHS = 5  # paths with no new value that each place is taken to have beforehand
 PRIOR = 5.0  # labelled URLs that the even share taken beforehand counts for
 PURITY = 0.8  # smoothed share of blocked URLs from which on a template is rejected
-UNLABELLED = 1  # the bit of paths without a label, beside 2 for allowed and 4 for blocked ones
 SIMILAR = 1.96  # standard errors within which two shares of blocked URLs count as equal
+PARTS = 16  # tasks that share the paths of one place or template
 
 
 class Rule(NamedTuple):
@@ -62,14 +62,21 @@ def longest_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     return F.array_max(F.array(*fits)) if fits else F.lit(None).cast("struct<length:int,rule:string,rule_verdict:string>")
 
 
-def path_templates(paths: DataFrame) -> DataFrame:
+def _join_few(paths: DataFrame, few: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join paths with a table of few rows per key; the paths of a common key are dealt to ``PARTS`` tasks."""
+    part = F.pmod(F.xxhash64("host", "path"), F.lit(PARTS)).cast("int")
+    copies = few.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return paths.withColumn("part", part).join(copies, [*keys, "part"], how).drop("part")
+
+
+def path_templates(paths: DataFrame, named: frozenset[str] = frozenset()) -> DataFrame:
     """The template of each distinct ``(host, path)``: ``host, path, template``.
 
-    ``paths`` also has ``blocked`` (1, 0, or NULL: no label).
+    Segments in ``named`` always keep their names.
     """
     wild = F.lit("*")
     segments = F.array_remove(F.split("path", "/"), "")
-    shape = F.transform(segments, lambda s: F.when(s.rlike("[0-9]"), wild).otherwise(s))
+    shape = F.transform(segments, lambda s: F.when(s.rlike("[0-9]") & ~s.isin(*named), wild).otherwise(s))
     # A place in the tree is a host and the path down to it; the hash stands for both.
 
     def places(own: Column) -> Column:
@@ -81,19 +88,15 @@ def path_templates(paths: DataFrame) -> DataFrame:
         )
 
     step = F.explode_outer(F.transform(F.array(shape), places)[0])  # the path is split once, as a lambda's argument
-    steps = paths.select("host", "path", "blocked", step.alias("step")).select("host", "path", "blocked", "step.*")
-    label = F.when(F.col("blocked").isNull(), UNLABELLED).when(F.col("blocked") == 0, 2).otherwise(4)
-    values = steps.filter(F.col("segment") != "*").groupBy("place", "segment").agg(F.count(F.lit(1)).alias("n"), F.bit_or(label).alias("labels"))
-    # Where labels differ between siblings, only those without any label can share a wildcard.
-    alike = F.min("labels") == F.max("labels")
-    plain = F.col("labels") == UNLABELLED
-    n_values = F.when(alike, F.count(F.lit(1))).otherwise(F.count_if(plain))
-    n_paths = F.when(alike, F.sum("n")).otherwise(F.sum(F.when(plain, F.col("n"))))
-    variable = values.groupBy("place").agg(alike.alias("alike"), (n_values / (n_paths + FIRST_PATHS) >= VARIED).alias("varied")).filter("varied")
-    wide = values.join(variable, "place").filter(F.col("alike") | plain).select("place", "segment", F.lit(True).alias("wide"))
-    named = F.struct("level", F.when(F.col("wide"), wild).otherwise(F.col("segment")).alias("segment"))
-    whole = F.concat(F.lit("/"), F.array_join(F.transform(F.array_sort(F.collect_list(named)), lambda s: s["segment"]), "/"))
-    return steps.join(wide, ["place", "segment"], "left").groupBy("host", "path").agg(whole.alias("template"))
+    steps = paths.select("host", "path", step.alias("step")).select("host", "path", "step.*")
+    free = (F.col("segment") != "*") & ~F.col("segment").isin(*named)
+    values = steps.filter(free).groupBy("place", "segment").agg(F.count(F.lit(1)).alias("n"))
+    varied = F.count(F.lit(1)) / (F.sum("n") + FIRST_PATHS) >= VARIED
+    variable = values.groupBy("place").agg(varied.alias("varied")).filter("varied")
+    segment = F.when(free & F.col("varied"), wild).otherwise(F.col("segment"))
+    ordered = F.array_sort(F.collect_list(F.struct("level", segment.alias("segment"))))
+    whole = F.concat(F.lit("/"), F.array_join(F.transform(ordered, lambda s: s["segment"]), "/"))
+    return _join_few(steps, variable, ["place"], "left").groupBy("host", "path").agg(whole.alias("template"))
 
 
 def template_verdicts(labelled: DataFrame) -> DataFrame:
@@ -114,19 +117,27 @@ def template_verdicts(labelled: DataFrame) -> DataFrame:
     )
 
 
-def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, labelled: DataFrame | None = None) -> DataFrame:
     """Per row of ``pages``: ``page_id, host, path, rule, verdict, template, purity``.
 
-    The longest fitting rule decides; other URLs get their template's verdict. A NULL URL or
-    one without ``://`` has an empty host and path and the template ``/``. Repeated rows give
-    repeated results; other columns of ``pages`` are ignored.
+    The longest fitting rule decides; other URLs get their template's verdict. ``labelled`` has
+    example URLs in ``url`` and 1 for blocked or 0 for allowed in ``blocked``; they count for their
+    templates, whether or not ``pages`` holds them. Of contradicting labels of one path, blocked
+    counts. A template without labels is allowed. A NULL URL or one without ``://`` has an empty host
+    and path and the template ``/``. Repeated rows give repeated results; other columns are ignored.
     """
-    placed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    rule = longest_rule(F.col("host"), F.col("path"), rules)
-    paths = placed.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n_urls")).withColumn("fit", rule)
-    paths = paths.withColumn("blocked", F.when(F.col("fit").isNotNull(), (F.col("fit.rule_verdict") == "block").cast("int")))
-    templates = paths.join(path_templates(paths), ["host", "path"]).select("host", "path", "fit.rule", "fit.rule_verdict", "template", "blocked")
-    judged = templates.join(template_verdicts(templates), ["host", "template"])
+    place = host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")
+    placed = pages.select("page_id", *place)
+    known = placed.select("host", "path", F.lit(None).cast("int").alias("blocked"))
+    if labelled is not None:
+        known = known.union(labelled.select(*place, F.col("blocked").cast("int")))
+    fit = longest_rule(F.col("host"), F.col("path"), rules)
+    paths = known.groupBy("host", "path").agg(F.max("blocked").alias("label")).withColumn("fit", fit)
+    ruled = F.when(F.col("fit").isNotNull(), (F.col("fit.rule_verdict") == "block").cast("int"))
+    paths = paths.select("host", "path", "fit.rule", "fit.rule_verdict", F.coalesce(ruled, "label").alias("blocked"))
+    named = frozenset(segment for rule in rules for segment in rule.path.split("/") if segment)
+    templates = paths.join(path_templates(paths, named), ["host", "path"])
+    judged = _join_few(templates, template_verdicts(templates), ["host", "template"])
     return placed.join(judged, ["host", "path"]).select(
         "page_id", "host", "path", "rule", F.coalesce("rule_verdict", "template_verdict").alias("verdict"), "template", "purity"
     )

@@ -281,10 +281,26 @@ def test_blocked_branches_do_not_judge_their_siblings(spark, n_sections):
     assert out == {f"/{p}": "block" if p[:3] in ("es/", "fr/") else "allow" for p in paths}
 
 
+def test_labelled_urls_judge_others_of_their_template(spark):
+    names = ["".join(p) for p in itertools.product("abcdefgh", repeat=2)]
+    # Made-up labels: what lies under /offers/ is blocked, news is allowed.
+    examples = [(f"http://b.org/offers/{name}/{i}", 1) for i, name in enumerate(names[:30])]
+    examples += [(f"http://b.org/news/{i}", 0) for i in range(30)]
+    asked = ["http://b.org/offers/new/99", "http://b.org/news/99", "http://b.org/about", "http://c.org/offers/new/99", "http://b.org/offers/en/7"]
+    pages = spark.createDataFrame(list(enumerate(asked)), "page_id long, url string")
+    labelled = spark.createDataFrame(examples, "url string, blocked int")
+    out = {r.page_id: (r.rule, r.template, r.verdict) for r in url_templates.judge_urls(pages, labelled=labelled).collect()}
+    assert out == {
+        0: (None, "/offers/*/*", "block"), 1: (None, "/news/*", "allow"), 2: (None, "/about", "allow"),
+        3: (None, "/offers/new/*", "allow"), 4: (None, "/offers/en/*", "allow"),
+    }
+    assert url_templates.judge_urls(pages.limit(0)).count() == 0
+
+
 def test_places_vary_by_values_per_path(spark):
     names = ["".join(p) for p in itertools.product("abcdefgh", repeat=2)][:30]
     paths = [("a.org", f"/{name}/{i}") for name in names for i in range(10)] + [("b.org", f"/news/{name}") for name in names]
-    table = spark.createDataFrame([(*p, None) for p in paths], "host string, path string, blocked int")
+    table = spark.createDataFrame(paths, "host string, path string")
     out = {(r.host, r.template) for r in url_templates.path_templates(table).collect()}
     assert out == {("a.org", f"/{name}/*") for name in names} | {("b.org", "/news/*")}
 
