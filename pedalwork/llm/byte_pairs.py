@@ -35,7 +35,7 @@ from pedalwork.session import new_work_dir, read_table, stored
 # Half a window is a multiple of most token lengths, so that windows over repeated characters fit.
 WINDOW = 288
 SLICE_CHARS = 1 << 20
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 1_000_000
 DECODED_AT_ONCE = 1 << 20
 
 SPACE = r"\t-\r \x85\xa0  -     　"
@@ -53,22 +53,21 @@ WITH RECURSIVE part AS (
     UNION ALL
     (
         WITH neighbours AS (
-            SELECT word, place, token,
-                CASE WHEN lead(word) OVER w = word THEN lead(token) OVER w END AS following,
-                CASE WHEN lag(word) OVER w = word THEN lag(place) OVER w END AS before
+            SELECT word, token, place, lead(place) OVER w AS next,
+                CASE WHEN lead(word) OVER w = word THEN lead(token) OVER w END AS following
             FROM part WHERE NOT done
             WINDOW w AS (ORDER BY word, place)
         ),
         best AS (
-            SELECT word, min(merged * 4294967296 + place) AS pair
+            SELECT word, min(merged * 4294967296 + place) AS pair, arg_min(next, merged * 4294967296 + place) AS gone
             FROM neighbours JOIN merges ON first = token AND second = following
             GROUP BY word
         )
         SELECT word, place,
             CASE WHEN place = pair % 4294967296 THEN pair // 4294967296 ELSE token END::INT,
             pair IS NULL
-        FROM neighbours LEFT JOIN best USING (word)
-        WHERE before IS DISTINCT FROM pair % 4294967296 OR before IS NULL
+        FROM part LEFT JOIN best USING (word)
+        WHERE NOT done AND place IS DISTINCT FROM gone
     )
 )
 SELECT word, token FROM part WHERE done ORDER BY word, place
