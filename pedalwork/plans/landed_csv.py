@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalwork.operators.mapping import FieldRule, load_mapping, mapped_columns
-from pedalwork.plans.landing_files import header_status
+from pedalwork.plans.landing_files import header_status, normalized_name, normalized_text
 from pedalwork.session import new_work_dir, read_table
 from pedalwork.sinks import write_parquet
 
@@ -79,6 +79,44 @@ def curate_landed_csv(lines: DataFrame, mappings: DataFrame, target: str) -> Dat
     return lines.sparkSession.read.parquet(f"{target}/curated")
 
 
+def recover_kept_out_files(lines: DataFrame, mappings: DataFrame, target: str) -> DataFrame:
+    """Curate the files that ``curate_landed_csv`` keeps out by the names in their own headers.
+
+    A file is recovered if its header has only names of the mapping, none twice, in any order;
+    columns that it lacks are NULL. The rows go to ``<target>/curated`` and are returned. Files
+    that stay out are listed in ``<target>/files_kept_out``, lines that can't be split or don't
+    have as many fields as their header in ``<target>/rejected_lines``.
+    """
+    rules = load_mapping(mappings, "trips")
+    known = [normalized_text(rule.source_name) for rule in rules]
+    header = F.max(F.when(F.col("line_number") == 1, F.col("line_text")))
+    names = F.transform(F.split("header", ","), normalized_name)
+    sound = (F.size(F.array_except("names", F.lit(known))) == 0) & (F.size(F.array_distinct("names")) == F.size("names"))
+    files = (
+        lines.groupBy("file_name").agg(header.alias("header"))
+        .select("file_name", names.alias("names"), header_status(F.col("header"), [rule.source_name for rule in rules]).alias("header_status"))
+        .filter(~F.col("header_status").isin(*READABLE))
+        .withColumn("sound", F.coalesce(F.col("names").isNotNull() & sound, F.lit(False)))
+    )
+    data = lines.filter((F.col("line_number") > 1) & F.col("line_text").rlike(r"\S")).join(files.filter("sound"), "file_name")
+    fields = data.withColumn("fields", csv_fields(F.col("line_text")))
+
+    def value(name: str) -> Column:
+        place = F.array_position("names", F.lit(name)).cast("int")
+        return F.when(place > 0, F.get("fields", place - 1))
+
+    rows = fields.select(
+        "file_name", "line_number", "line_text",
+        (~F.coalesce(F.size("fields") == F.size("names"), F.lit(False))).alias("rejected"),
+        *[value(name).alias(rule.source_name) for name, rule in zip(known, rules, strict=True)],
+    )
+    write_parquet(files.filter("not sound").select("file_name", "header_status"), f"{target}/files_kept_out", "overwrite")
+    write_parquet(rows.filter("rejected").select("file_name", "line_number", "line_text"), f"{target}/rejected_lines", "overwrite")
+    good = rows.filter("not rejected")
+    write_parquet(good.select("file_name", "line_number", *mapped_columns(good, rules)), f"{target}/curated", "overwrite")
+    return lines.sparkSession.read.parquet(f"{target}/curated")
+
+
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the CSV files under ``path`` as ``file_name, line_number, line_text``.
 
@@ -131,6 +169,12 @@ def run_curate_landed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate_landed_csv(read_table(spark, data_dir, "landing_lines"), read_table(spark, data_dir, "field_mappings"), target)
 
 
+def run_recover_kept_out_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover landed trip files whose columns are reordered or missing."""
+    target = new_work_dir(spark, "recover_kept_out_files")
+    return recover_kept_out_files(read_table(spark, data_dir, "landing_lines"), read_table(spark, data_dir, "field_mappings"), target)
+
+
 def run_curated_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_reconciliation(read_table(spark, data_dir, "trip_landing"), read_table(spark, data_dir, "trip_loads"))
 

@@ -13,14 +13,14 @@ from pedalwork.sources.landing import is_data_file, landing_manifest
 TRIPS_PREFIX = "landing/trips/"
 
 
-def _normalize_name(c: Column) -> Column:
+def normalized_name(c: Column) -> Column:
     """A header name without a byte-order mark, surrounding quotes or blanks, lower-cased."""
     c = F.regexp_replace(c, "^\ufeff", "")
     c = F.regexp_replace(c, '^"|"$', "")
     return F.lower(F.regexp_replace(c, " ", ""))
 
 
-def _normalize_py(name: str) -> str:
+def normalized_text(name: str) -> str:
     name = name.removeprefix("\ufeff")
     if name.startswith('"'):
         name = name[1:]
@@ -36,8 +36,8 @@ def header_status(header: Column, expected: list[str]) -> Column:
     each name; ``reordered``: the same normalised names in another order; anything else,
     including a missing header, is ``invalid``.
     """
-    names = F.transform(F.split(header, ","), _normalize_name)
-    want = [_normalize_py(n) for n in expected]
+    names = F.transform(F.split(header, ","), normalized_name)
+    want = [normalized_text(n) for n in expected]
     want_arr = F.array(*[F.lit(n) for n in want])
     return (
         F.when(header.isNull(), F.lit("invalid"))

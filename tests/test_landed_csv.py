@@ -159,3 +159,32 @@ def test_a_large_csv_file_is_read_by_several_tasks(spark, tmp_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert blocks > 5
     assert rows == sorted((name, i, line) for name, lines in written.items() for i, line in enumerate(lines, 1))
+
+
+def test_kept_out_files_are_recovered_by_their_own_headers(spark, small_dir, tmp_dir):
+    def column(name):
+        return NAMES.index(name)
+
+    backwards, partial = list(range(15))[::-1], [column("bikeid"), column("start station name")]
+    headers = {
+        "backwards": [NAMES[i] for i in backwards], "partial": ["BikeID", '"start station name"'], "readable": NAMES,
+        "twice": ["bikeid", "bikeid"], "unknown": ["bikeid", "colour"],
+    }
+    order = {"backwards": backwards, "partial": partial, "readable": range(15), "twice": [11, 11], "unknown": [11, 12]}
+    # Made-up files: a header, a whole line, a blank one, one with a field too many and one cut off.
+    rows = [("headless", 2, _line(VALUES)), ("null", 1, None)]
+    for name, places in order.items():
+        line = _line([VALUES[i] for i in places])
+        rows += [(name, i, text) for i, text in enumerate([",".join(headers[name]), line, " ", line + ",x", '"cut'], 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_number long, line_text string")
+    mappings = spark.read.parquet(f"{small_dir}/field_mappings.parquet")
+    got = {r.file_name: r for r in landed_csv.recover_kept_out_files(lines, mappings, f"{tmp_dir}/recovered").collect()}
+    plain = landed_csv.curate_landed_csv(lines, mappings, f"{tmp_dir}/plain").first()
+    assert got.keys() == {"backwards", "partial"}
+    assert got["backwards"][1:] == plain[1:]
+    assert {k: v for k, v in got["partial"].asDict().items() if v is not None} == {
+        "file_name": "partial", "line_number": 2, "bikeid": 33, "start_station_name": 'Pier 4, "North"',
+    }
+    assert {r.file_name for r in spark.read.parquet(f"{tmp_dir}/recovered/files_kept_out").collect()} == {"headless", "null", "twice", "unknown"}
+    rejected = spark.read.parquet(f"{tmp_dir}/recovered/rejected_lines").collect()
+    assert sorted((r.file_name, r.line_number) for r in rejected) == [(n, i) for n in ("backwards", "partial") for i in (4, 5)]
