@@ -35,7 +35,7 @@ from pedalwork.session import new_work_dir, read_table, stored
 # Half a window is a multiple of most token lengths, so that windows over repeated characters fit.
 WINDOW = 288
 SLICE_CHARS = 1 << 20
-REMEMBERED_PIECES = 650_000
+REMEMBERED_PIECES = 800_000
 DECODED_AT_ONCE = 1 << 20
 
 SPACE = r"\t-\r \x85\xa0  -     　"
