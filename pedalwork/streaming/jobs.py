@@ -104,9 +104,12 @@ def hourly_starts_watermarked(
     Files cover a month and land days or weeks after it, so the lateness must span several
     months for the counts not to depend on how many files a micro-batch reads. The last
     progress report, which is returned, has the rows dropped as late."""
-    t = stream.select(
-        instant_of_wall_clock(parse_wall_clock(F.col("starttime"))).alias("event_time"), "start_station_name"
-    ).filter(F.col("event_time").isNotNull())
+    # The time is parsed in a step of its own: its instant is made of several of its fields.
+    t = (
+        stream.select(parse_wall_clock(F.col("starttime")).alias("start_ts"), "start_station_name")
+        .filter(F.col("start_ts").isNotNull())
+        .select(instant_of_wall_clock("start_ts").alias("event_time"), "start_station_name")
+    )
     agg = (
         t.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour").alias("w"))

@@ -8,7 +8,7 @@ import os
 
 from pedalwork.operators.mapping import FieldRule
 from pedalwork.streaming import jobs
-from pedalwork.streaming.files import PROVIDER, ROCKSDB_PROVIDER, landing_stream, rocksdb_state
+from pedalwork.streaming.files import PROVIDER, ROCKSDB_PROVIDER, STEP_BYTES, landing_stream, rocksdb_state
 
 RAW_SCHEMA = (
     "file_name string, line_number bigint, landed_at timestamp, tripduration string, starttime string, "
@@ -133,3 +133,16 @@ def test_ingest_replay_after_lost_commit_adds_nothing_twice(spark, tmp_dir):
     jobs.ingest_typed(landing_stream(spark, glob, RAW_SCHEMA, max_files_per_trigger=1), RULES, target)
     got = sorted((r.file_name, r.tripduration) for r in spark.read.parquet(target).collect())
     assert got == [("a.csv", 10), ("b.csv", 20)]
+
+
+def test_backlog_of_small_files_is_one_step(spark, tmp_dir):
+    landing = os.path.join(tmp_dir, "landing")
+    for day in range(1, 6):
+        _deliver(spark, landing, f"d{day}", [(f"{day}.csv", 2, _landed(day), "60", f"2019-01-0{day} 00:00:00", "7", "X")])
+    for cap, last_step in ((STEP_BYTES, 0), (1, 4)):
+        target = os.path.join(tmp_dir, f"curated-{cap}")
+        progress = jobs.ingest_typed(
+            landing_stream(spark, os.path.join(landing, "*"), RAW_SCHEMA, max_bytes_per_trigger=cap), RULES, target
+        )
+        assert progress["batchId"] == last_step
+        assert spark.read.parquet(target).count() == 5
