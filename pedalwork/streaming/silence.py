@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from pedalwork.functions.time import month_start
 from pedalwork.operators.sequence import previous_in_order
-from pedalwork.plans.trip_facts import trip_facts
+from pedalwork.plans.trip_facts import trip_values
 from pedalwork.plans.trips import CURATED_COLUMNS
+from pedalwork.session import new_work_dir, stored
 from pedalwork.streaming.jobs import first_occurrences, read_batches
 
 
@@ -22,10 +23,12 @@ def station_silences(departures: DataFrame, busy: int = 20, busy_days: int = 28,
 
     ``departures`` has one row ``(station_id, start_ts)`` each; rows with a NULL are left out.
     Returns ``station_id, silent_since, alert_at, n_recent``. A silence counts once it has lasted
-    its days by the clock of the latest departure anywhere. ``departures`` is read several times.
+    its days by the clock of the latest departure anywhere. ``departures`` is read once: the
+    departures per station and moment are stored, because several steps need them.
     """
     silent, recent = (F.make_dt_interval(F.lit(days)) for days in (silent_days, busy_days))
     moments = departures.dropna().groupBy("station_id", "start_ts").agg(F.count(F.lit(1)).alias("n"))
+    moments = stored(moments, new_work_dir(departures.sparkSession, "departures"))
     before = previous_in_order(moments, ["station_id"], ["start_ts"], ["start_ts"], month_start(F.col("start_ts")))
     pauses = before.filter(F.col("start_ts") > F.col("prev_start_ts") + silent).select(
         "station_id", F.col("prev_start_ts").alias("silent_since")
@@ -51,5 +54,6 @@ def read_station_silences(spark: SparkSession, target: str) -> DataFrame:
 
     Late trips count: they withdraw an alert that they disprove and add one that they reveal.
     """
-    trips = trip_facts(read_batches(spark, target))
+    # Each trip is kept once already, so its text needs no grouping here.
+    trips = read_batches(spark, target).select(*trip_values())
     return station_silences(trips.select(F.col("start_station_id").alias("station_id"), "start_ts"))

@@ -54,3 +54,12 @@ def test_late_trips_withdraw_and_add_alerts(spark):
     late = START + timedelta(days=5)
     assert land([("1.0", late)], "late.csv") == []
     assert land([("2", START + timedelta(days=20))], "later.csv") == [(1, late, 25)]
+
+
+def test_kept_trips_are_read_once(spark):
+    # Invented trips; the alerts must not go back to the text of all kept trips for each step.
+    work = new_work_dir(spark, "silence-test")
+    row = {"start_station_id": "1", "starttime": str(START), "batch_id": 0}
+    schema = ", ".join(f"{c} string" for c in CURATED_COLUMNS) + ", batch_id int"
+    spark.createDataFrame([tuple(row.get(c) for c in [*CURATED_COLUMNS, "batch_id"])], schema).write.parquet(work)
+    assert not [f for f in read_station_silences(spark, work).inputFiles() if work in f]
