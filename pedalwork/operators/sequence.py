@@ -102,12 +102,14 @@ def as_of_join(
     known = F.col(at).isNotNull()
     for key in keys:
         known = known & F.col(key).isNotNull()
+    others = [c for c in df.columns if c not in (*keys, at)]
     rows = df.select(
         *keys,
         F.col(at).alias(time),
-        F.struct(*df.columns).alias(row),
-        # Rows without key or time find nothing; they are dealt out so that they burden no one task.
-        F.when(known, 0).otherwise(F.pmod(F.xxhash64(*df.columns), F.lit(1000))).cast("int").alias(spread),
+        F.struct(F.lit(True).alias(row), *others).alias(row),
+        # Rows without key or time find nothing; they stay apart by where they come from, so that they
+        # burden no one task. A hash of all columns would make planning very slow.
+        F.when(known, 0).otherwise(F.spark_partition_id()).alias(spread),
     )
     changes = history.withColumnRenamed(since, time).dropna(subset=[*keys, time]).withColumn(spread, F.lit(0))
     events = rows.unionByName(changes, allowMissingColumns=True).withColumn(_BUCKET, bucket(time))
@@ -116,14 +118,16 @@ def as_of_join(
         .orderBy(time, F.col(row).isNotNull())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    found = events.select(*keys, _BUCKET, row, *(F.last(v, ignorenulls=True).over(so_far).alias(v) for v in values))
+    found = events.select(*keys, time, _BUCKET, spread, row, *(F.last(v, ignorenulls=True).over(so_far).alias(v) for v in values))
     # What a bucket begins with: one row per key and bucket that has rows or changes.
     changed = [F.max_by(v, F.when(F.col(v).isNotNull(), F.col(time))).alias(v) for v in values]
-    ends = events.where(F.col(spread) == 0).groupBy(*keys, _BUCKET).agg(*changed)
+    ends = events.where(F.col(spread) == 0).groupBy(*keys, _BUCKET, spread).agg(*changed)
     earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    begins = ends.select(*keys, _BUCKET, *(F.last(v, ignorenulls=True).over(earlier).alias(f"__{v}") for v in values))
+    begins = ends.select(*keys, _BUCKET, spread, *(F.last(v, ignorenulls=True).over(earlier).alias(f"__{v}") for v in values))
+    own = [F.col(c) if c in keys else F.col(time).alias(c) if c == at else F.col(f"{row}.`{c}`") for c in df.columns]
+    # Joined by the very columns of the window, the rows stay where they are.
     return (
         found.where(F.col(row).isNotNull())
-        .join(begins, [*keys, _BUCKET], "left")
-        .select(f"{row}.*", *(F.coalesce(v, f"__{v}").alias(v) for v in values))
+        .join(begins, [*keys, _BUCKET, spread], "left")
+        .select(*own, *(F.coalesce(v, f"__{v}").alias(v) for v in values))
     )

@@ -61,3 +61,17 @@ def test_as_of_join_finds_the_latest_value(spark):
         return held[-1] if held else None
 
     assert sorted(map(tuple, found), key=lambda r: r[2]) == [(k, t, i, latest(k, t, 0), latest(k, t, 1)) for k, t, i in rows]
+
+
+def test_as_of_join_moves_its_rows_once(spark):
+    rows = spark.createDataFrame([(1, 5, "a")], "k long, t long, own string")
+    history = spark.createDataFrame([(1, 3, "x")], "k long, since long, name string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = as_of_join(rows, history, ["k"], "t", "since", lambda time: (F.col(time) / 10).cast("long"))
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Rows and changes by window, then only the small table of what each bucket begins with.
+    assert plan.count("Exchange hashpartitioning") == 4
+    assert [tuple(r) for r in joined.collect()] == [(1, 5, "a", "x")]
