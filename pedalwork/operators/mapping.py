@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,6 +90,34 @@ def apply_mapping(df: DataFrame, rules: list[FieldRule]) -> DataFrame:
     return df.select(*mapped_columns(df, rules))
 
 
+def _fails(name: str, rule: FieldRule, converted: str | None = None) -> Column:
+    """True when the value of column ``name`` does not convert to the types of its rule.
+    Column ``converted``, if given, holds the rule's target value."""
+    kinds = {canonical_type(rule.source_type), canonical_type(rule.target_type)} - {"string"}
+    if converted is not None and len(kinds) == 1:
+        return _quoted(name).isNotNull() & F.col(converted).isNull()
+    return fails_type(_quoted(name), rule.source_type) | fails_type(_quoted(name), rule.target_type)
+
+
+def _marks(fields: list[tuple[FieldRule, str]], checks: list[str]) -> dict[str, Column]:
+    """The marks of ``mark_failures``, from one column of checks per rule and input column."""
+    if not fields:
+        return {
+            "failed_column": F.lit(None).cast("string"),
+            "failed_value": F.lit(None).cast("string"),
+            "n_failed": F.lit(0),
+        }
+    flags = F.array(*[F.col(c) for c in checks])
+    first = F.array_position(flags, True)
+    names = F.array(*[F.lit(r.source_name) for r, _ in fields])
+    values = F.array(*[_quoted(name).cast("string") for _, name in fields])
+    return {
+        "failed_column": F.when(first > 0, F.element_at(names, first.cast("int"))),
+        "failed_value": F.when(first > 0, F.element_at(values, first.cast("int"))),
+        "n_failed": F.size(F.filter(flags, lambda x: x)).cast("int"),
+    }
+
+
 def mark_failures(df: DataFrame, rules: list[FieldRule]) -> DataFrame:
     """``df`` plus ``failed_column``, ``failed_value`` and ``n_failed`` per row.
 
@@ -98,27 +128,25 @@ def mark_failures(df: DataFrame, rules: list[FieldRule]) -> DataFrame:
     """
     present = [(r, source_column(df, r.source_name)) for r in rules]
     present = [(r, name) for r, name in present if name is not None]
-    if not present:
-        return df.withColumns(
-            {
-                "failed_column": F.lit(None).cast("string"),
-                "failed_value": F.lit(None).cast("string"),
-                "n_failed": F.lit(0),
-            }
-        )
-    checks = {
-        f"__fails_{i}": fails_type(_quoted(name), r.source_type) | fails_type(_quoted(name), r.target_type)
-        for i, (r, name) in enumerate(present)
-    }
-    flagged = df.withColumns(checks)
-    flags = F.array(*[F.col(c) for c in checks])
-    first = F.array_position(flags, True)
-    names = F.array(*[F.lit(r.source_name) for r, _ in present])
-    values = F.array(*[_quoted(name).cast("string") for _, name in present])
-    return flagged.withColumns(
-        {
-            "failed_column": F.when(first > 0, F.element_at(names, first.cast("int"))),
-            "failed_value": F.when(first > 0, F.element_at(values, first.cast("int"))),
-            "n_failed": F.size(F.filter(flags, lambda x: x)).cast("int"),
-        }
-    ).drop(*checks)
+    checks = {f"__fails_{i}": _fails(name, r) for i, (r, name) in enumerate(present)}
+    return df.withColumns(checks).withColumns(_marks(present, list(checks))).drop(*checks)
+
+
+def map_or_set_aside(df: DataFrame, rules: list[FieldRule], keep=(), aside: str = "set_aside") -> DataFrame:
+    """Columns ``keep``, the mapped target columns and ``aside``: NULL where every value of the
+    row fits its rule, else the whole input row with the marks of ``mark_failures``.
+
+    Each value is converted once, for its target column and for its check.
+    """
+    converted = {f"__converted_{i}": c for i, c in enumerate(mapped_columns(df, rules))}
+    fields = [(r, source_column(df, r.source_name), c) for r, c in zip(rules, converted)]
+    fields = [(r, name, c) for r, name, c in fields if name is not None]
+    checks = {f"__fails_{i}": _fails(name, r, c) for i, (r, name, c) in enumerate(fields)}
+    marks = _marks([(r, name) for r, name, _ in fields], list(checks))
+    row = F.struct(*[_quoted(c) for c in df.columns], *[c.alias(name) for name, c in marks.items()])
+    failed = reduce(or_, [F.col(c) for c in checks], F.lit(False))
+    return df.withColumns(converted).withColumns(checks).select(
+        *keep,
+        *[F.col(c).alias(r.target_name) for c, r in zip(converted, rules)],
+        F.when(failed, row).alias(aside),
+    )

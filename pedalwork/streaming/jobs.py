@@ -9,6 +9,7 @@ output by micro-batch id, so a replayed batch replaces its earlier attempt.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,12 +20,13 @@ from pedalwork.functions.time import (
     utc_date,
     wall_clock_of_instant,
 )
-from pedalwork.operators.mapping import FieldRule, mapped_columns, mark_failures
+from pedalwork.operators.mapping import FieldRule, map_or_set_aside, mapped_columns
 from pedalwork.plans.trips import station_year_statistics
 from pedalwork.sources.landing import is_data_file
 from pedalwork.streaming.files import drain
 
 HOT_STATION = "Harbor Ferry Terminal"
+DEAD_LETTER = "__dead_letter"  # the raw row, while a micro-batch is split
 
 
 def checkpoint_of(target: str) -> str:
@@ -232,16 +234,21 @@ def route_dead_letters(
 ) -> dict | None:
     """Send rows whose values do not fit the mapped types to a dead-letter folder (raw,
     with the first failing column) and the typed rest to the curated target."""
-    marked = mark_failures(stream, rules)
+    checked = map_or_set_aside(stream, rules, keep=("file_name",), aside=DEAD_LETTER)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        good = batch.filter(F.col("n_failed") == 0)
-        _append_by_batch(good.select("file_name", *mapped_columns(good, rules)), batch_id, good_target)
-        _append_by_batch(batch.filter(F.col("n_failed") > 0), batch_id, dead_letter_target)
-
-    # Each output re-reads the micro-batch's files; that is cheaper than caching the batch.
-    writer = marked.writeStream.foreachBatch(write)
-    return drain(writer, checkpoint_of(dead_letter_target))
+        # Typing the values costs most of the time, so both outputs are written from one pass.
+        # On disk, because a step of a backlog may be larger than the executors' memory.
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            good = batch.filter(F.col(DEAD_LETTER).isNull()).drop(DEAD_LETTER)
+            _append_by_batch(good, batch_id, good_target)
+            bad = batch.filter(F.col(DEAD_LETTER).isNotNull()).select(f"{DEAD_LETTER}.*")
+            _append_by_batch(bad, batch_id, dead_letter_target)
+        finally:
+            batch.unpersist()
+
+    return drain(checked.writeStream.foreachBatch(write), checkpoint_of(dead_letter_target))
 
 
 def read_batches(spark: SparkSession, target: str, schema=None) -> DataFrame:

@@ -11,7 +11,7 @@ from pedalwork.functions.geo import great_circle_km
 from pedalwork.functions.text import normalize_user_type, text_kind, text_to_bigint, text_to_double
 from pedalwork.functions.time import date_prefix_year, parse_wall_clock, year_with_us_fallback
 from pedalwork.operators.aggregate import preview, summarize
-from pedalwork.operators.mapping import FieldRule, apply_mapping, mark_failures
+from pedalwork.operators.mapping import FieldRule, apply_mapping, map_or_set_aside, mark_failures
 from pedalwork.operators.schema import describe_schema, drop_null_fields, resolve_choice
 
 
@@ -126,3 +126,22 @@ def test_summarize_and_preview(spark):
     first = preview(df, 2, ["k", "m"]).collect()
     assert [(r.position, r.k, r.m) for r in first] == [(1, None, 3), (2, "a", None)]
     assert [tuple(r) for r in describe_schema(df).collect()] == [(1, "k", "string"), (2, "m", "bigint"), (3, "n", "double")]
+
+
+def test_rows_are_mapped_or_set_aside_as_marked(spark):
+    rules = [
+        FieldRule("a b", "double", "a", "bigint"),
+        FieldRule("c", "string", "c", "bigint"),
+        FieldRule("d", "bigint", "d", "string"),
+        FieldRule("gone", "bigint", "gone", "bigint"),
+    ]
+    values = [("1", "2", "3"), ("5.5", "2", "3"), ("1", "x", "y"), (None, None, None), (" 7 ", "99999999999999999999", "3")]
+    df = spark.createDataFrame([(i, *v) for i, v in enumerate(values)], "id int, a_b string, c string, d string")
+    both = map_or_set_aside(df, rules, keep=("id",))
+    marked = mark_failures(df, rules)
+    assert sorted(both.filter("set_aside IS NOT NULL").select("set_aside.*").collect()) == sorted(
+        marked.filter("n_failed > 0").collect()
+    )
+    good = both.filter("set_aside IS NULL").drop("set_aside", "id")
+    assert sorted(map(str, good.collect())) == sorted(map(str, apply_mapping(marked.filter("n_failed = 0"), rules).collect()))
+    assert [r.id for r in both.filter("set_aside IS NULL").orderBy("id").collect()] == [0, 3]

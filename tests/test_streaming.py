@@ -110,6 +110,18 @@ def test_dead_letters_and_good_rows_partition_the_input(spark, tmp_dir):
     assert [tuple(r) for r in ok] == [("f", 60, 5)]
 
 
+def test_dead_letters_are_routed_in_one_pass_over_the_files(spark, tmp_dir):
+    landing = os.path.join(tmp_dir, "landing")
+    rows = [("f", n, _landed(1), "60" if n % 4 else "6O", "x", "5", "X") for n in range(20)]
+    _deliver(spark, landing, "d1", rows)
+    stream = landing_stream(spark, os.path.join(landing, "*"), RAW_SCHEMA)
+    progress = jobs.route_dead_letters(stream, RULES, os.path.join(tmp_dir, "good"), os.path.join(tmp_dir, "dead"))
+    assert progress["numInputRows"] == 20
+    dead = jobs.read_batches(spark, os.path.join(tmp_dir, "dead"))
+    assert dead.columns == [*stream.columns, "failed_column", "failed_value", "n_failed"]
+    assert dead.count() == 5
+
+
 def test_growing_state_leaves_the_session_setting_alone(spark):
     before = spark.conf.get(PROVIDER, None)
     with rocksdb_state(spark):
